@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
-from ledgerlens.operators import flows, history
+from ledgerlens.operators import evaluation, flows, history, series
 from ledgerlens.sources import tables, vocab as vocabulary
 
 # The batch month the serving jobs score, and the first month after it.
@@ -156,3 +156,93 @@ def distinct_types_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_mcc_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_features(spark, data_dir).select("user_id", "num_mcc_groups_seen")
+
+
+# --------------------------------------------------------------- series
+
+
+def user_series_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Autocorrelations and relative stds of both flows per customer, one pass."""
+    return series.user_series_statistics(monthly_flow_totals(spark, data_dir))
+
+
+def flow_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag-1 and lag-2 autocorrelation per customer and flow."""
+    return series.flow_autocorrelation(monthly_flow_totals(spark, data_dir))
+
+
+def flow_relative_std(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative standard deviation per customer and flow."""
+    return series.flow_relative_std(monthly_flow_totals(spark, data_dir))
+
+
+def describe_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of relative standard deviations per flow, exact quartiles."""
+    return series.describe_distribution(flow_relative_std(spark, data_dir))
+
+
+def approx_describe_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of relative standard deviations per flow, approximate quartiles."""
+    return series.approx_describe_distribution(flow_relative_std(spark, data_dir))
+
+
+def autocorr_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries of the four autocorrelations side by side."""
+    return series.autocorr_summary(flow_autocorrelation(spark, data_dir))
+
+
+# ----------------------------------------------------------- evaluation
+
+
+def segment_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved predictions as long per-flow rows with their segment."""
+    return evaluation.segment_predictions(saved_predictions(spark, data_dir))
+
+
+def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four accuracy metrics and n_scored per flow and segment."""
+    return evaluation.segment_metrics(segment_predictions(spark, data_dir))
+
+
+def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_metrics(spark, data_dir).select("flow", "segment", "rmse")
+
+
+def r_squared(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_metrics(spark, data_dir).select("flow", "segment", "r2")
+
+
+def mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_metrics(spark, data_dir).select("flow", "segment", "mae")
+
+
+def bound_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segment_metrics(spark, data_dir).select("flow", "segment", "bound_coverage")
+
+
+def bound_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interval width per customer and flow."""
+    return evaluation.bound_size(segment_predictions(spark, data_dir))
+
+
+def union_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interval widths stacked under their segment."""
+    return evaluation.union_segments(segment_predictions(spark, data_dir))
+
+
+def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.predicted_vs_actual(segment_predictions(spark, data_dir))
+
+
+def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.residuals(segment_predictions(spark, data_dir))
+
+
+def bound_size_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outliers of interval width per flow and segment."""
+    return evaluation.bound_size_box_stats(segment_predictions(spark, data_dir))
+
+
+def approx_bound_size_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of interval width per flow and segment."""
+    return evaluation.approx_bound_size_box_stats(segment_predictions(spark, data_dir))
