@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
-from ledgerlens.operators import evaluation, flows, history, series
-from ledgerlens.sources import tables, vocab as vocabulary
+from ledgerlens.operators import evaluation, flows, history, sampling, selection, series
+from ledgerlens.plans import panel
+from ledgerlens.session import run_folder
+from ledgerlens.sources import storage, tables, vocab as vocabulary
 
 # The batch month the serving jobs score, and the first month after it.
 BATCH_MONTH = dt.date(2016, 7, 1)
@@ -246,3 +248,96 @@ def bound_size_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_bound_size_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of interval width per flow and segment."""
     return evaluation.approx_bound_size_box_stats(segment_predictions(spark, data_dir))
+
+
+# ------------------------------------------------------------- sampling
+
+
+def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customer ids, the frame for sampling."""
+    return sampling.distinct_users(transactions(spark, data_dir))
+
+
+def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded sample of 200 distinct customers."""
+    return sampling.sample_users(distinct_users(spark, data_dir), 200)
+
+
+def filter_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals of the customers in the saved predictions."""
+    return sampling.filter_users(monthly_flow_totals(spark, data_dir),
+                                 saved_predictions(spark, data_dir))
+
+
+def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All transactions in date order, null dates last."""
+    return sampling.sort_by_date(transactions(spark, data_dir))
+
+
+def sample_month_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """July 2016 rows of 200 sampled customers, written as CSV and reread."""
+    extract = sampling.sample_month_extract(transactions(spark, data_dir), BATCH_MONTH, 200)
+    path = storage.write_table(extract.coalesce(1), run_folder(spark, "sample_month_extract"),
+                               fmt="csv")
+    reread = storage.read_table(spark, path, tables.TRANSACTION_COLUMNS, fmt="csv",
+                                table="extract")
+    return sampling.sort_by_date(reread)
+
+
+def user_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly flows of 50 sampled customers with month labels."""
+    return sampling.user_trajectories(monthly_flow_totals(spark, data_dir), 50)
+
+
+# ---------------------------------------------------- panel and pruning
+
+
+def join_training_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(customer, month) features, targets, trailing averages and new flag."""
+    v = load_vocabulary(spark, data_dir)
+    return panel.join_training_panel(transactions(spark, data_dir), v)
+
+
+def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r of every pair of training-panel value columns."""
+    v = load_vocabulary(spark, data_dir)
+    return panel.panel_correlations(panel.join_training_panel(transactions(spark, data_dir), v), v)
+
+
+def correlation_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strict lower triangle of the panel correlation matrix."""
+    return selection.correlation_triangle(correlation_matrix(spark, data_dir))
+
+
+def correlated_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate column with its earlier, strongly correlated candidates."""
+    v = load_vocabulary(spark, data_dir)
+    return selection.correlated_groups(correlation_matrix(spark, data_dir),
+                                       panel.candidate_columns(v))
+
+
+def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """|r| of each candidate column with monthly outflow."""
+    v = load_vocabulary(spark, data_dir)
+    return selection.target_correlation(correlation_matrix(spark, data_dir),
+                                        panel.candidate_columns(v))
+
+
+def prune_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns the greedy correlation pruning drops, with the group that dropped them."""
+    v = load_vocabulary(spark, data_dir)
+    matrix = correlation_matrix(spark, data_dir).persist()
+    return selection.prune_correlated(matrix, panel.candidate_columns(v))
+
+
+def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pruned training table, written with the history lookup beside it."""
+    v = load_vocabulary(spark, data_dir)
+    out = panel.training_table(transactions(spark, data_dir), v,
+                               run_folder(spark, "training_table"))
+    return out["training_table"]
+
+
+def training_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pruned training table reread from storage."""
+    return training_table(spark, data_dir)

@@ -69,7 +69,7 @@ class MissingColumnsError(ValueError):
 def _typed(col: Column, sql_type: str, source_type: str) -> Column:
     # Integers written as "3.0" by a float-typed export cast through double.
     if sql_type in ("int", "bigint") and source_type == "string":
-        return col.try_cast("double").try_cast(sql_type)
+        return F.coalesce(col.try_cast(sql_type), col.try_cast("double").try_cast(sql_type))
     return col.try_cast(sql_type) if source_type == "string" else col.cast(sql_type)
 
 
