@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
-from ledgerlens.operators import evaluation, flows, history, sampling, selection, series
-from ledgerlens.plans import panel
+from ledgerlens.operators import evaluation, flows, history, sampling, scoring, selection, series
+from ledgerlens.plans import panel, report, serving
 from ledgerlens.session import run_folder
 from ledgerlens.sources import storage, tables, vocab as vocabulary
 
@@ -341,3 +341,81 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pruned training table reread from storage."""
     return training_table(spark, data_dir)
+
+
+# -------------------------------------------------------------- serving
+
+
+def scorer(spark: SparkSession, data_dir: str) -> scoring.Scorer:
+    return scoring.load_scorer(coefficient_table(spark, data_dir))
+
+
+def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready features for July 2016 with history from earlier months."""
+    v = load_vocabulary(spark, data_dir)
+    return serving.serving_features(transactions(spark, data_dir), v, BATCH_MONTH,
+                                    scorer=scorer(spark, data_dir))
+
+
+def join_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """July 2016 activity features with earlier-month history averages."""
+    v = load_vocabulary(spark, data_dir)
+    return serving.join_history(transactions(spark, data_dir), v, BATCH_MONTH)
+
+
+def select_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's serving features in each flow's stored order."""
+    v = load_vocabulary(spark, data_dir)
+    return scoring.select_model_features(serving_features(spark, data_dir),
+                                         scorer(spark, data_dir), v)
+
+
+def predict_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point estimates of July 2016 flows from the stored scorer."""
+    v = load_vocabulary(spark, data_dir)
+    return scoring.predict_point(serving_features(spark, data_dir), scorer(spark, data_dir), v)
+
+
+def predict_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Point, lower and upper estimates of July 2016 flows."""
+    v = load_vocabulary(spark, data_dir)
+    return scoring.predict_bounds(serving_features(spark, data_dir), scorer(spark, data_dir), v)
+
+
+def join_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """July 2016 estimates with the actual July totals."""
+    v = load_vocabulary(spark, data_dir)
+    return serving.score_batch(transactions(spark, data_dir), v, scorer(spark, data_dir),
+                               BATCH_MONTH)
+
+
+def batch_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores July 2016, writes predictions and the evaluation report."""
+    v = load_vocabulary(spark, data_dir)
+    return serving.batch_predict(transactions(spark, data_dir), v, scorer(spark, data_dir),
+                                 BATCH_MONTH, run_folder(spark, "batch_predict"))
+
+
+def predictions_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch predictions written and reread with declared types."""
+    return batch_predict(spark, data_dir)
+
+
+def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and interval-width report of the saved predictions."""
+    return report.evaluation_report(saved_predictions(spark, data_dir),
+                                    run_folder(spark, "evaluation_report"))
+
+
+def evaluate_saved_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the saved predictions, reread by column name."""
+    return report.evaluate_saved_predictions(
+        spark, tables.table_path(data_dir, "saved_predictions"),
+        run_folder(spark, "evaluate_saved_predictions"))
+
+
+def metrics_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment metrics written as one table per flow and reread."""
+    metrics = evaluation.segment_metrics(segment_predictions(spark, data_dir))
+    paths = report.write_metrics(metrics, run_folder(spark, "metrics_sink"))
+    return report.read_metrics(spark, paths)
