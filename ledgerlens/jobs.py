@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
-from ledgerlens.operators import evaluation, flows, history, sampling, scoring, selection, series
-from ledgerlens.plans import panel, report, serving
+from ledgerlens.operators import (
+    evaluation, flows, history, profiling, sampling, scoring, selection, series,
+)
+from ledgerlens.plans import ingest, panel, report, serving
 from ledgerlens.session import run_folder
-from ledgerlens.sources import storage, tables, vocab as vocabulary
+from ledgerlens.sources import bundle, storage, tables, vocab as vocabulary
 
 # The batch month the serving jobs score, and the first month after it.
 BATCH_MONTH = dt.date(2016, 7, 1)
@@ -419,3 +421,61 @@ def metrics_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = evaluation.segment_metrics(segment_predictions(spark, data_dir))
     paths = report.write_metrics(metrics, run_folder(spark, "metrics_sink"))
     return report.read_metrics(spark, paths)
+
+
+# ------------------------------------------------- dimensions and storage
+
+
+def type_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type vocabulary in type_id order; conflicting repeats fail."""
+    return vocabulary.type_dimension(type_table(spark, data_dir))
+
+
+def mcc_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant-group vocabulary in code order; conflicting repeats fail."""
+    return vocabulary.mcc_dimension(mcc_table(spark, data_dir))
+
+
+def history_lookup_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history lookup written and reread with declared types."""
+    path = storage.write_table(history_lookup(spark, data_dir),
+                               run_folder(spark, "history_lookup_io"))
+    return tables.read_lookup(spark, path, fmt="parquet")
+
+
+def model_bundle_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saves the model bundle and returns the reloaded weights."""
+    path = bundle.save_bundle(run_folder(spark, "model_bundle"), type_table(spark, data_dir),
+                              mcc_table(spark, data_dir), history_lookup(spark, data_dir),
+                              coefficient_table(spark, data_dir))
+    return bundle.load_bundle(spark, path).weights
+
+
+def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed bound by name, quarantined and written partitioned by month."""
+    out = ingest.ingest_transactions(spark, tables.table_path(data_dir, "bank_transactions"),
+                                     run_folder(spark, "ingest"))
+    return out["transactions"]
+
+
+# ------------------------------------------------------------ profiling
+
+
+def column_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and non-null count of every transaction column."""
+    return profiling.column_info(transactions(spark, data_dir))
+
+
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every transaction column."""
+    return profiling.profile_table(transactions(spark, data_dir))
+
+
+def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width histograms of the numeric transaction columns."""
+    return profiling.histogram(transactions(spark, data_dir))
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct counts of every transaction column."""
+    return profiling.approx_distinct_counts(transactions(spark, data_dir))
