@@ -253,3 +253,9 @@ ACTIVITY_FEATURES_SQL = _ACTIVITY_SQL_TEMPLATE.format(
 MONTHLY_ACTIVITY_FEATURES_SQL = _ACTIVITY_SQL_TEMPLATE.format(
     month="CAST(date_trunc('month', transaction_date) AS DATE)",
     date_filter="AND transaction_date IS NOT NULL", month_out="k.month_year,")
+
+# Distinct transaction type values per customer.
+DISTINCT_TYPES_SEEN_SQL = ("SELECT user_id, num_ttypes_seen FROM (" + ACTIVITY_FEATURES_SQL + ")")
+
+# Distinct merchant groups per customer, a missing group counting as one.
+DISTINCT_MCC_SEEN_SQL = ("SELECT user_id, num_mcc_groups_seen FROM (" + ACTIVITY_FEATURES_SQL + ")")
