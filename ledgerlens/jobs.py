@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import (
-    evaluation, flows, history, profiling, sampling, scoring, selection, series,
+    evaluation, flows, history, models, profiling, sampling, scoring, selection, series,
 )
 from ledgerlens.plans import ingest, panel, report, serving
 from ledgerlens.session import run_folder
@@ -479,3 +479,21 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct counts of every transaction column."""
     return profiling.approx_distinct_counts(transactions(spark, data_dir))
+
+
+# --------------------------------------------------------------- models
+
+
+def train_flow_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits flow models on months before July 2016 and estimates July 2016.
+
+    The fitted models are saved and reloaded; the estimates come from the
+    reloaded models.
+    """
+    v = load_vocabulary(spark, data_dir)
+    rows = panel.join_training_panel(transactions(spark, data_dir), v).persist()
+    out_dir = run_folder(spark, "flow_models")
+    models.train_flow_models(rows, BATCH_MONTH, out_dir)
+    reloaded = models.load_flow_models(spark, out_dir)
+    july = rows.where(F.col("month_year") == F.lit(BATCH_MONTH))
+    return models.apply_flow_models(reloaded, july)
