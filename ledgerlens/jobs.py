@@ -17,7 +17,7 @@ from ledgerlens.operators import features as feat
 from ledgerlens.operators import (
     evaluation, flows, history, models, profiling, sampling, scoring, selection, series,
 )
-from ledgerlens.plans import ingest, panel, report, serving
+from ledgerlens.plans import incremental, ingest, panel, report, serving
 from ledgerlens.session import run_folder
 from ledgerlens.sources import bundle, storage, tables, vocab as vocabulary
 
@@ -497,3 +497,34 @@ def train_flow_models(spark: SparkSession, data_dir: str) -> DataFrame:
     reloaded = models.load_flow_models(spark, out_dir)
     july = rows.where(F.col("month_year") == F.lit(BATCH_MONTH))
     return models.apply_flow_models(reloaded, july)
+
+
+# ---------------------------------------------------------- incremental
+
+# The span of the feed, and the months the serving table is refreshed for.
+SPAN_FIRST, SPAN_LAST = dt.date(2015, 1, 1), dt.date(2016, 9, 1)
+SERVING_FIRST = dt.date(2016, 1, 1)
+
+
+def refresh_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history lookup merged month by month into a stored table."""
+    v = load_vocabulary(spark, data_dir)
+    return incremental.refresh_history_lookup(
+        transactions(spark, data_dir), v, incremental.month_range(SPAN_FIRST, SPAN_LAST),
+        run_folder(spark, "history_store"))
+
+
+def backtest_monthly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch scoring repeated for every month, with accuracy per month."""
+    v = load_vocabulary(spark, data_dir)
+    return incremental.backtest_monthly_scoring(
+        transactions(spark, data_dir), v, scorer(spark, data_dir),
+        incremental.month_range(SPAN_FIRST, SPAN_LAST), run_folder(spark, "backtest"))
+
+
+def upsert_serving_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer serving table holding each customer's latest scored month."""
+    v = load_vocabulary(spark, data_dir)
+    return incremental.upsert_serving_predictions(
+        transactions(spark, data_dir), v, scorer(spark, data_dir),
+        incremental.month_range(SERVING_FIRST, SPAN_LAST), run_folder(spark, "serving_store"))

@@ -35,6 +35,13 @@ SELECT user_id, CAST(SUM(i) AS DOUBLE) / COUNT(*) AS prev_monthly_in_flow_avg,
 FROM m GROUP BY user_id
 """
 
+# The lookup with the number of active months per customer.
+HISTORY_LOOKUP_WITH_MONTHS_SQL = ("SELECT h.*, n.n_months FROM (" + HISTORY_LOOKUP_SQL + """) h
+JOIN (SELECT user_id, COUNT(DISTINCT date_trunc('month', transaction_date))::BIGINT AS n_months
+      FROM bank_transactions WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL
+      GROUP BY user_id) n USING (user_id)
+""")
+
 # Mean of up to five preceding active months per customer-month.
 TRAILING_FLOW_AVERAGE_SQL = """
 WITH f AS (
