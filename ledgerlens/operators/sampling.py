@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.flows import month_label_compact, month_start
+from ledgerlens.operators.flows import MONTHLY_FLOW_TOTALS_SQL
 
 DEFAULT_SEED = 20160701
 
@@ -22,11 +23,13 @@ DEFAULT_SEED = 20160701
 DISTINCT_USERS_SQL = "SELECT DISTINCT user_id FROM bank_transactions WHERE user_id IS NOT NULL"
 
 # Monthly totals of the customers in the saved predictions.
-FILTER_USERS_SQL_TEMPLATE = """
-WITH m AS ({monthly})
+FILTER_USERS_SQL = "WITH m AS (" + MONTHLY_FLOW_TOTALS_SQL + """)
 SELECT * FROM m WHERE user_id IN (SELECT user_id FROM saved_predictions)
 """
 
+# Every transaction, for the ordered export.
+SORT_BY_DATE_SQL = "SELECT * FROM bank_transactions"
+
 
 def distinct_users(tx: DataFrame) -> DataFrame:
     """One row per distinct non-null customer id."""

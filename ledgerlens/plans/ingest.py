@@ -18,6 +18,12 @@ from ledgerlens.sources.tables import TRANSACTION_COLUMNS, bind_columns, read_an
 
 INGEST_COLUMNS = [*TRANSACTION_COLUMNS, "month_year"]
 
+# The rows the month-partitioned table keeps, with their month.
+INGEST_TRANSACTIONS_SQL = """
+SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS month_year
+FROM bank_transactions WHERE user_id IS NOT NULL AND transaction_date IS NOT NULL
+"""
+
 
 def quarantine_reason():
     user_missing = F.col("user_id").isNull()

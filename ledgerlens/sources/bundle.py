@@ -22,6 +22,10 @@ from ledgerlens.sources.tables import LOOKUP_COLUMNS
 from ledgerlens.sources.vocab import Vocabulary, load_vocabulary, mcc_dimension, type_dimension
 
 BUNDLE_FORMAT = 1
+
+# The scorer weights a reloaded bundle must hold.
+MODEL_BUNDLE_WEIGHTS_SQL = ("SELECT DISTINCT flow, model, position, feature, weight "
+                            "FROM flow_model_coefficients")
 PARTS = ("types", "mcc_groups", "history_lookup", "features", "weights")
 
 

@@ -14,6 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The type vocabulary: one row per distinct type.
+TYPE_DIMENSION_SQL = "SELECT DISTINCT type_id, type, direction FROM transaction_types"
+
+# The merchant-group vocabulary: one row per distinct code.
+MCC_DIMENSION_SQL = "SELECT DISTINCT mcc_group, explanation FROM mcc_groups"
+
 # A vocabulary becomes one array element per entry in every feature row, so
 # it must stay small; this bounds what is collected to the driver.
 MAX_VOCABULARY = 5000
