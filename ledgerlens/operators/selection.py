@@ -88,7 +88,9 @@ def correlation_matrix(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
     p = len(columns)
     if p > MAX_MATRIX_COLUMNS:
         raise ValueError(f"{p} columns exceed the correlation limit of {MAX_MATRIX_COLUMNS}")
-    as_double = [F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(columns)]
+    # NaN counts as missing, like null.
+    as_double = [F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None).cast("double")).alias(f"c{i}")
+                 for i, c in enumerate(columns)]
     # Two passes read the values (means, then moments); a reliable checkpoint
     # computes them once and cuts the lineage back to the raw rows.
     ensure_checkpoint_dir(panel.sparkSession)

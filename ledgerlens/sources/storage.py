@@ -26,6 +26,7 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
     "nullValue": CSV_NULL,
     "escapeQuotes": "true",
+    "escape": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 

@@ -70,7 +70,11 @@ def _typed(col: Column, sql_type: str, source_type: str) -> Column:
     # Integers written as "3.0" by a float-typed export cast through double.
     if sql_type in ("int", "bigint") and source_type == "string":
         return F.coalesce(col.try_cast(sql_type), col.try_cast("double").try_cast(sql_type))
-    return col.try_cast(sql_type) if source_type == "string" else col.cast(sql_type)
+    typed = col.try_cast(sql_type) if source_type == "string" else col.cast(sql_type)
+    if sql_type in ("double", "float"):
+        # A NaN is a missing value, as null is.
+        typed = F.nanvl(typed, F.lit(None).cast(sql_type))
+    return typed
 
 
 def bind_columns(df: DataFrame, columns: Mapping[str, str],
