@@ -71,6 +71,34 @@ def month_label_compact(month: Column) -> Column:
     return F.date_format(month, "yyyyMM")
 
 
-def decimal_sum_as_double(col: Column) -> Column:
-    """Exact decimal sum, cast to double; nothing to sum gives 0."""
-    return F.coalesce(F.sum(col).cast("double"), F.lit(0.0))
+def cents(amount: Column | None = None) -> Column:
+    """The amount as an exact whole number of cents (bigint).
+
+    Sums of cents are exact integer sums; Spark sums ``decimal(18,2)``
+    values as ``decimal(28,2)``, which needs arbitrary-precision arithmetic
+    per row.  With ANSI mode a sum beyond 9.2e16 currency units raises
+    instead of wrapping.
+    """
+    amount = F.col(AMOUNT) if amount is None else amount
+    return (amount * F.lit(100)).cast("bigint")
+
+
+def cents_to_double(col: Column | str) -> Column:
+    """A sum of cents as a double amount, rounded once, as a decimal sum would be."""
+    col = F.col(col) if isinstance(col, str) else col
+    return col.cast("double") / F.lit(100.0)
+
+
+def in_cents_expr(direction: Column) -> Column:
+    """Inflow of the row in cents: the amount when the direction is exactly 'In', else 0."""
+    return F.when(direction == F.lit(INFLOW_DIRECTION), cents()).otherwise(F.lit(0).cast("bigint"))
+
+
+def out_cents_expr(direction: Column) -> Column:
+    """Outflow of the row in cents: the amount when the direction is exactly 'Out', else 0."""
+    return F.when(direction == F.lit(OUTFLOW_DIRECTION), cents()).otherwise(F.lit(0).cast("bigint"))
+
+
+def cents_sum_as_double(col: Column) -> Column:
+    """Exact sum of cents as an amount; nothing to sum gives 0."""
+    return F.coalesce(cents_to_double(F.sum(col)), F.lit(0.0))

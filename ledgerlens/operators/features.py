@@ -2,13 +2,13 @@
 
 One ``groupBy(...).agg(...)`` computes every feature of a customer (or a
 customer-month): a count and an amount sum per vocabulary type and per
-merchant group, the two share denominators and the two distinct-value sets.
+merchant group and the two share denominators.
 Each row is mapped once to its vocabulary positions, so the conditional
 aggregates compare small integers.  Spark runs the aggregate partially
 before the shuffle, so a customer holding a third of all rows costs one
 small buffer per task, not one hot task.
 
-Features are stored as arrays in vocabulary order (``type_counts``,
+Amounts are summed as exact integer cents.  Features are stored as arrays in vocabulary order (``type_counts``,
 ``type_shares``, ``mcc_counts``, ``mcc_shares``) and addressed by their
 flat names, such as ``ttype_SALARY_count`` or ``mcc_nan_share``.
 
@@ -31,7 +31,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.flows import AMOUNT, month_start, type_index_expr
+from ledgerlens.functions.flows import cents, cents_to_double, month_start, type_index_expr
 from ledgerlens.operators.flows import flow_sum_exprs
 from ledgerlens.sources.vocab import Vocabulary
 
@@ -40,6 +40,7 @@ ACTIVITY_COLUMNS = ["type_counts", "type_shares", "mcc_counts", "mcc_shares",
 
 _TIDX = "_type_pos"
 _MIDX = "_mcc_pos"
+_CENTS = "_cents"
 
 
 def mcc_index_expr(vocab: Vocabulary, mcc_col: str = "mcc_group") -> Column:
@@ -56,12 +57,29 @@ def mcc_index_expr(vocab: Vocabulary, mcc_col: str = "mcc_group") -> Column:
 
 
 def with_category_positions(tx: DataFrame, vocab: Vocabulary) -> DataFrame:
-    return tx.withColumns({_TIDX: type_index_expr(vocab), _MIDX: mcc_index_expr(vocab)})
+    """Adds each row's type position, merchant bucket position and amount in cents."""
+    return tx.withColumns({_TIDX: type_index_expr(vocab), _MIDX: mcc_index_expr(vocab),
+                           _CENTS: cents()})
 
 
-def activity_agg_exprs(vocab: Vocabulary) -> list[Column]:
-    """Aggregate expressions over rows prepared by :func:`with_category_positions`."""
-    amount = F.col(AMOUNT)
+def _outside_type() -> Column:
+    return F.col(_TIDX).isNull() & F.col("transaction_type").isNotNull()
+
+
+def _outside_mcc() -> Column:
+    # The null group has a bucket, so a missing position means a group outside the vocabulary.
+    return F.col(_MIDX).isNull()
+
+
+def activity_agg_exprs(vocab: Vocabulary, outside_sets: bool = True) -> list[Column]:
+    """Aggregate expressions over rows prepared by :func:`with_category_positions`.
+
+    Per vocabulary type and merchant bucket a count and an exact sum of
+    cents, plus the two share denominators.  With ``outside_sets`` the
+    distinct values outside the vocabularies are collected too (they are
+    rare); without, :func:`outside_vocabulary_counts` supplies their number.
+    """
+    amount = F.col(_CENTS)
     tpos, mpos = F.col(_TIDX), F.col(_MIDX)
     exprs: list[Column] = []
     for i in range(1, len(vocab.types) + 1):
@@ -73,38 +91,70 @@ def activity_agg_exprs(vocab: Vocabulary) -> list[Column]:
     exprs += [
         F.sum(F.when(F.col("transaction_type").isNotNull(), amount)).alias("_type_total"),
         F.sum(amount).alias("_mcc_total"),
-        F.collect_set("transaction_type").alias("_type_set"),
-        F.collect_set("mcc_group").alias("_mcc_set"),
-        F.bool_or(F.col("mcc_group").isNull()).alias("_mcc_has_null"),
     ]
+    if outside_sets:
+        exprs += [
+            F.collect_set(F.when(_outside_type(), F.col("transaction_type"))).alias("_odd_types"),
+            F.collect_set(F.when(_outside_mcc(), F.col("mcc_group"))).alias("_odd_mcc"),
+        ]
     return exprs
 
 
+def outside_vocabulary_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the number of distinct type values and merchant groups outside the vocabularies.
+
+    Only the rare rows holding such a value take part, so this is a small
+    aggregate next to the main one.
+    """
+    odd = rows.where(_outside_type() | _outside_mcc())
+    values = odd.select(*keys, F.inline(F.array(
+        F.struct(F.lit("type").alias("_kind"),
+                 F.when(_outside_type(), F.col("transaction_type")).alias("_value")),
+        F.struct(F.lit("mcc").alias("_kind"),
+                 F.when(_outside_mcc(), F.col("mcc_group").cast("string")).alias("_value")))))
+    return (values.where(F.col("_value").isNotNull()).distinct()
+            .groupBy(*keys).agg(F.count_if(F.col("_kind") == "type").alias("_n_odd_types"),
+                                F.count_if(F.col("_kind") == "mcc").alias("_n_odd_mcc")))
+
+
 def _share(count: Column, total_sum: Column, denominator: Column) -> Column:
-    zero = F.lit(0).cast("decimal(18,2)")
+    zero = F.lit(0).cast("bigint")
     return (F.when(count == 0, F.lit(0.0))
-            .otherwise(F.try_divide(F.coalesce(total_sum, zero).cast("double"),
-                                    F.coalesce(denominator, zero).cast("double"))))
+            .otherwise(F.try_divide(cents_to_double(F.coalesce(total_sum, zero)),
+                                    cents_to_double(F.coalesce(denominator, zero)))))
+
 
+def activity_output_exprs(vocab: Vocabulary, odd_types: Column | None = None,
+                          odd_mcc: Column | None = None) -> list[Column]:
+    """Turns the aggregate buffers into the array feature columns.
 
-def activity_output_exprs(vocab: Vocabulary) -> list[Column]:
-    """Turns the aggregate buffers into the array feature columns."""
+    Distinct counts are the vocabulary entries with a non-zero count plus
+    the distinct values outside the vocabulary: from the collected sets by
+    default, or from the given columns.
+    """
     n_types, n_mcc = len(vocab.types), len(vocab.mcc_groups) + 1
     type_total, mcc_total = F.col("_type_total"), F.col("_mcc_total")
+    odd_types = F.size("_odd_types") if odd_types is None else odd_types
+    odd_mcc = F.size("_odd_mcc") if odd_mcc is None else odd_mcc
 
     def arr(items, element_type):
         return F.array(*items) if items else F.array().cast(f"array<{element_type}>")
 
+    def present(names):
+        return sum((F.when(F.col(n) > 0, F.lit(1)).otherwise(F.lit(0)) for n in names),
+                   F.lit(0))
+
+    type_counts = [f"_tc{i}" for i in range(1, n_types + 1)]
+    mcc_counts = [f"_mc{j}" for j in range(1, n_mcc + 1)]
     return [
-        arr([F.col(f"_tc{i}") for i in range(1, n_types + 1)], "bigint").alias("type_counts"),
+        arr([F.col(c) for c in type_counts], "bigint").alias("type_counts"),
         arr([_share(F.col(f"_tc{i}"), F.col(f"_ts{i}"), type_total)
              for i in range(1, n_types + 1)], "double").alias("type_shares"),
-        arr([F.col(f"_mc{j}") for j in range(1, n_mcc + 1)], "bigint").alias("mcc_counts"),
+        arr([F.col(c) for c in mcc_counts], "bigint").alias("mcc_counts"),
         arr([_share(F.col(f"_mc{j}"), F.col(f"_ms{j}"), mcc_total)
              for j in range(1, n_mcc + 1)], "double").alias("mcc_shares"),
-        F.size("_type_set").cast("bigint").alias("num_ttypes_seen"),
-        (F.size("_mcc_set") + F.col("_mcc_has_null").cast("int")).cast("bigint")
-        .alias("num_mcc_groups_seen"),
+        (present(type_counts) + odd_types).cast("bigint").alias("num_ttypes_seen"),
+        (present(mcc_counts) + odd_mcc).cast("bigint").alias("num_mcc_groups_seen"),
     ]
 
 
@@ -113,20 +163,30 @@ def activity_features(tx: DataFrame, vocab: Vocabulary, monthly: bool = False,
     """Activity features per customer, or per customer and month with ``monthly``.
 
     Rows without a customer are dropped; with ``monthly``, rows without a
-    date too.  ``with_flows`` adds the exact decimal flow sums ``in_dec`` and
-    ``out_dec`` from the same aggregate, so features and targets share one
-    scan and one shuffle.
+    date too.  ``with_flows`` adds the exact flow sums in cents ``in_cents``
+    and ``out_cents`` from the same aggregate, so features and targets share
+    one scan and one shuffle.
+
+    The main aggregate holds only counts and integer sums, so it runs as a
+    code-generated hash aggregate; the distinct values outside the
+    vocabularies come from a second aggregate over the few rows that hold
+    one, joined back by key.
     """
     rows = tx.where(F.col("user_id").isNotNull())
-    keys = [F.col("user_id")]
     if monthly:
         rows = rows.where(F.col("transaction_date").isNotNull())
-        keys.append(month_start().alias("month_year"))
-    aggs = activity_agg_exprs(vocab) + (flow_sum_exprs(vocab) if with_flows else [])
-    grouped = with_category_positions(rows, vocab).groupBy(*keys).agg(*aggs)
+    rows = with_category_positions(rows, vocab)
+    if monthly:
+        rows = rows.withColumn("month_year", month_start())
     key_names = ["user_id"] + (["month_year"] if monthly else [])
-    extra = ["in_dec", "out_dec"] if with_flows else []
-    return grouped.select(*key_names, *activity_output_exprs(vocab), *extra)
+    aggs = activity_agg_exprs(vocab, outside_sets=False) + (flow_sum_exprs(vocab) if with_flows
+                                                            else [])
+    main = rows.groupBy(*key_names).agg(*aggs)
+    joined = main.join(outside_vocabulary_counts(rows, key_names), key_names, "left")
+    zero = F.lit(0).cast("bigint")
+    extra = ["in_cents", "out_cents"] if with_flows else []
+    return joined.select(*key_names, *activity_output_exprs(
+        vocab, F.coalesce("_n_odd_types", zero), F.coalesce("_n_odd_mcc", zero)), *extra)
 
 
 def monthly_activity_features(tx: DataFrame, vocab: Vocabulary) -> DataFrame:

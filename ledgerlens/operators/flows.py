@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.flows import (
-    AMOUNT, decimal_sum_as_double, direction_expr, in_flow_expr, month_label_compact,
-    month_label_dash, month_start, out_flow_expr,
+    cents_sum_as_double, cents_to_double, direction_expr, in_cents_expr, in_flow_expr,
+    month_label_compact, month_label_dash, month_start, out_cents_expr, out_flow_expr,
 )
 from ledgerlens.sources.vocab import Vocabulary
 
@@ -128,18 +128,18 @@ def month_labels(tx: DataFrame) -> DataFrame:
 
 
 def flow_sum_exprs(vocab: Vocabulary) -> list:
-    """Aggregate expressions for the exact decimal flow sums (``in_dec``, ``out_dec``)."""
+    """Aggregate expressions for the exact flow sums in cents (``in_cents``, ``out_cents``)."""
     direction = direction_expr(vocab)
     return [
-        F.sum(in_flow_expr(direction)).alias("in_dec"),
-        F.sum(out_flow_expr(direction)).alias("out_dec"),
+        F.sum(in_cents_expr(direction)).alias("in_cents"),
+        F.sum(out_cents_expr(direction)).alias("out_cents"),
     ]
 
 
-def flow_totals_from_decimals(df: DataFrame) -> DataFrame:
-    """Replaces ``in_dec``/``out_dec`` by the double totals ``in_flow_sum``/``out_flow_sum``."""
-    return (df.withColumn("in_flow_sum", F.coalesce(F.col("in_dec").cast("double"), F.lit(0.0)))
-              .withColumn("out_flow_sum", F.coalesce(F.col("out_dec").cast("double"), F.lit(0.0))))
+def flow_totals_from_cents(df: DataFrame) -> DataFrame:
+    """Adds the double totals ``in_flow_sum``/``out_flow_sum`` from the cent sums."""
+    return (df.withColumn("in_flow_sum", F.coalesce(cents_to_double("in_cents"), F.lit(0.0)))
+              .withColumn("out_flow_sum", F.coalesce(cents_to_double("out_cents"), F.lit(0.0))))
 
 
 def user_flow_totals(tx: DataFrame, vocab: Vocabulary) -> DataFrame:
@@ -150,12 +150,12 @@ def user_flow_totals(tx: DataFrame, vocab: Vocabulary) -> DataFrame:
     direction = direction_expr(vocab)
     return (tx.where(F.col("user_id").isNotNull())
             .groupBy("user_id")
-            .agg(decimal_sum_as_double(in_flow_expr(direction)).alias("in_flow_sum"),
-                 decimal_sum_as_double(out_flow_expr(direction)).alias("out_flow_sum")))
+            .agg(cents_sum_as_double(in_cents_expr(direction)).alias("in_flow_sum"),
+                 cents_sum_as_double(out_cents_expr(direction)).alias("out_flow_sum")))
 
 
-def monthly_flow_decimals(tx: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """(user_id, month_year, in_dec, out_dec): exact decimal monthly sums.
+def monthly_flow_cents(tx: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """(user_id, month_year, in_cents, out_cents): exact monthly sums in cents.
 
     Rows without a customer or a date are dropped.  Months without rows have
     no row.  A partial aggregate runs before the shuffle, so a customer
@@ -168,7 +168,7 @@ def monthly_flow_decimals(tx: DataFrame, vocab: Vocabulary) -> DataFrame:
 
 def monthly_flow_totals(tx: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Inflow and outflow totals per customer and calendar month."""
-    return (flow_totals_from_decimals(monthly_flow_decimals(tx, vocab))
+    return (flow_totals_from_cents(monthly_flow_cents(tx, vocab))
             .select("user_id", "month_year", "in_flow_sum", "out_flow_sum"))
 
 

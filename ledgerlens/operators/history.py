@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.flows import monthly_flow_decimals
+from ledgerlens.functions.flows import cents_to_double
+from ledgerlens.operators.flows import monthly_flow_cents
 from ledgerlens.sources.vocab import Vocabulary
 
 # Mean monthly flows per customer over all active months.
@@ -82,19 +83,19 @@ def _as_date(month) -> dt.date:
     return dt.date.fromisoformat(str(month)[:7] + "-01")
 
 
-def history_from_monthly(monthly_dec: DataFrame, cutoff=None) -> DataFrame:
-    """Mean monthly flows per customer from exact monthly sums (``in_dec``/``out_dec``).
+def history_from_monthly(monthly: DataFrame, cutoff=None) -> DataFrame:
+    """Mean monthly flows per customer from exact monthly sums (``in_cents``/``out_cents``).
 
     With ``cutoff`` only months before it count, and customers without such
     a month are omitted.
     """
     if cutoff is not None:
-        monthly_dec = monthly_dec.where(F.col("month_year") < F.lit(_as_date(cutoff)))
-    zero = F.lit(0).cast("decimal(18,2)")
-    return monthly_dec.groupBy("user_id").agg(
-        (F.sum(F.coalesce("in_dec", zero)).cast("double") / F.count(F.lit(1)))
+        monthly = monthly.where(F.col("month_year") < F.lit(_as_date(cutoff)))
+    zero = F.lit(0).cast("bigint")
+    return monthly.groupBy("user_id").agg(
+        (cents_to_double(F.sum(F.coalesce("in_cents", zero))) / F.count(F.lit(1)))
         .alias("prev_monthly_in_flow_avg"),
-        (F.sum(F.coalesce("out_dec", zero)).cast("double") / F.count(F.lit(1)))
+        (cents_to_double(F.sum(F.coalesce("out_cents", zero))) / F.count(F.lit(1)))
         .alias("prev_monthly_out_flow_avg"),
         F.count(F.lit(1)).alias("n_months"),
     )
@@ -108,7 +109,7 @@ def history_lookup(tx: DataFrame, vocab: Vocabulary, cutoff=None) -> DataFrame:
     """
     if cutoff is not None:
         tx = tx.where(F.col("transaction_date") < F.lit(_as_date(cutoff)))
-    return (history_from_monthly(monthly_flow_decimals(tx, vocab), cutoff)
+    return (history_from_monthly(monthly_flow_cents(tx, vocab), cutoff)
             .select("user_id", "prev_monthly_in_flow_avg", "prev_monthly_out_flow_avg"))
 
 
@@ -117,7 +118,7 @@ def trailing_window(months: int = TRAILING_MONTHS):
             .rowsBetween(-months, -1))
 
 
-def with_trailing_history(monthly_dec: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
+def with_trailing_history(monthly: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
     """Adds the trailing averages and ``is_new_customer`` to exact monthly sums.
 
     The window covers up to ``months`` preceding active months and excludes
@@ -125,11 +126,11 @@ def with_trailing_history(monthly_dec: DataFrame, months: int = TRAILING_MONTHS)
     The first active month has no history and is new.
     """
     w = trailing_window(months)
-    zero = F.lit(0).cast("decimal(18,2)")
+    zero = F.lit(0).cast("bigint")
     n_prev = F.count(F.lit(1)).over(w)
-    in_avg = F.try_divide(F.sum(F.coalesce("in_dec", zero)).over(w).cast("double"), n_prev)
-    out_avg = F.try_divide(F.sum(F.coalesce("out_dec", zero)).over(w).cast("double"), n_prev)
-    return monthly_dec.withColumns({
+    in_avg = F.try_divide(cents_to_double(F.sum(F.coalesce("in_cents", zero)).over(w)), n_prev)
+    out_avg = F.try_divide(cents_to_double(F.sum(F.coalesce("out_cents", zero)).over(w)), n_prev)
+    return monthly.withColumns({
         "prev_monthly_in_flow_avg": in_avg,
         "prev_monthly_out_flow_avg": out_avg,
         "is_new_customer": n_prev == 0,
@@ -139,12 +140,12 @@ def with_trailing_history(monthly_dec: DataFrame, months: int = TRAILING_MONTHS)
 def trailing_flow_average(tx: DataFrame, vocab: Vocabulary,
                           months: int = TRAILING_MONTHS) -> DataFrame:
     """Per customer-month, mean flows of up to ``months`` preceding active months."""
-    return (with_trailing_history(monthly_flow_decimals(tx, vocab), months)
+    return (with_trailing_history(monthly_flow_cents(tx, vocab), months)
             .select("user_id", "month_year", "prev_monthly_in_flow_avg",
                     "prev_monthly_out_flow_avg"))
 
 
 def flag_new_customer(tx: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Per customer-month, true for the customer's first active month."""
-    return (with_trailing_history(monthly_flow_decimals(tx, vocab))
+    return (with_trailing_history(monthly_flow_cents(tx, vocab))
             .select("user_id", "month_year", "is_new_customer"))

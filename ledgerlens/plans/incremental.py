@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import evaluation as ev
 from ledgerlens.operators.features import activity_features
-from ledgerlens.operators.flows import flow_totals_from_decimals, monthly_flow_decimals
+from ledgerlens.functions.flows import cents_to_double
+from ledgerlens.operators.flows import flow_totals_from_cents, monthly_flow_cents
 from ledgerlens.operators.scoring import PREDICTION_ESTIMATES, Scorer, estimate_columns
 from ledgerlens.sources import versions
 from ledgerlens.sources.vocab import Vocabulary
 
 
 def _zero():
-    return F.lit(0).cast("decimal(18,2)")
+    return F.lit(0).cast("bigint")
 
 
 def month_range(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -48,11 +49,11 @@ def scored_months(tx: DataFrame, vocab: Vocabulary, scorer: Scorer) -> DataFrame
     n_prev = F.count(F.lit(1)).over(earlier)
     frame = monthly.withColumns({
         "prev_monthly_in_flow_avg": F.try_divide(
-            F.sum(F.coalesce("in_dec", _zero())).over(earlier).cast("double"), n_prev),
+            cents_to_double(F.sum(F.coalesce("in_cents", _zero())).over(earlier)), n_prev),
         "prev_monthly_out_flow_avg": F.try_divide(
-            F.sum(F.coalesce("out_dec", _zero())).over(earlier).cast("double"), n_prev),
+            cents_to_double(F.sum(F.coalesce("out_cents", _zero())).over(earlier)), n_prev),
     }).withColumn("is_new_customer", F.col("prev_monthly_in_flow_avg").isNull())
-    frame = flow_totals_from_decimals(frame)
+    frame = flow_totals_from_cents(frame)
     est = estimate_columns(scorer, vocab, frame.columns)
     return frame.select("month_year", "user_id", "is_new_customer",
                         *[est[n].alias(n) for n in PREDICTION_ESTIMATES],
@@ -115,7 +116,7 @@ def refresh_history_lookup(tx: DataFrame, vocab: Vocabulary, months: list[dt.dat
     mean monthly flows over all merged months, in any merge order.
     """
     spark = tx.sparkSession
-    monthly = monthly_flow_decimals(tx, vocab).persist()
+    monthly = monthly_flow_cents(tx, vocab).persist()
     done = {e["month"] for e in versions.read_log(spark, store)}
     for m in months:
         if m.isoformat() in done:
@@ -127,10 +128,10 @@ def refresh_history_lookup(tx: DataFrame, vocab: Vocabulary, months: list[dt.dat
 
 def merge_month(spark: SparkSession, month_totals: DataFrame, month: dt.date,
                 store: str) -> dict:
-    """Merges one month's (user_id, in_dec, out_dec) totals into the lookup."""
+    """Merges one month's (user_id, in_cents, out_cents) totals into the lookup."""
     log = versions.read_log(spark, store)
-    contrib = month_totals.select("user_id", F.coalesce("in_dec", _zero()).alias("in_sum"),
-                                  F.coalesce("out_dec", _zero()).alias("out_sum"),
+    contrib = month_totals.select("user_id", F.coalesce("in_cents", _zero()).alias("in_sum"),
+                                  F.coalesce("out_cents", _zero()).alias("out_sum"),
                                   F.lit(1).cast("bigint").alias("n_months"))
     contrib_path = versions.write_version(contrib, store, "contributions")
     parts = [spark.read.parquet(contrib_path)]
@@ -147,8 +148,8 @@ def merge_month(spark: SparkSession, month_totals: DataFrame, month: dt.date,
     for p in parts[1:]:
         merged = merged.unionByName(p)
     lookup = (merged.groupBy("user_id")
-              .agg(F.sum("in_sum").cast("decimal(38,2)").alias("in_sum"),
-                   F.sum("out_sum").cast("decimal(38,2)").alias("out_sum"),
+              .agg(F.sum("in_sum").alias("in_sum"),
+                   F.sum("out_sum").alias("out_sum"),
                    F.sum("n_months").alias("n_months"))
               .where(F.col("n_months") > 0))
     lookup_path = versions.write_version(lookup, store, "lookup")
@@ -165,9 +166,9 @@ def read_lookup(spark: SparkSession, store: str) -> DataFrame:
                 "prev_monthly_out_flow_avg double, n_months bigint")
     df = spark.read.parquet(log[-1]["lookup"])
     return df.select("user_id",
-                     (F.col("in_sum").cast("double") / F.col("n_months"))
+                     (cents_to_double("in_sum") / F.col("n_months"))
                      .alias("prev_monthly_in_flow_avg"),
-                     (F.col("out_sum").cast("double") / F.col("n_months"))
+                     (cents_to_double("out_sum") / F.col("n_months"))
                      .alias("prev_monthly_out_flow_avg"),
                      "n_months")
 

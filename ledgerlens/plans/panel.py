@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerlens.operators.features import ACTIVITY_COLUMNS, activity_features, flat_features
-from ledgerlens.operators.flows import flow_totals_from_decimals
+from ledgerlens.operators.flows import flow_totals_from_cents
 from ledgerlens.operators.history import (
     TRAILING_MONTHS, history_from_monthly, with_trailing_history,
 )
@@ -41,17 +41,17 @@ PANEL_COLUMNS = ["user_id", "month_year", *ACTIVITY_COLUMNS, *TARGETS, *HISTORY_
                  "is_new_customer"]
 
 
-def panel_with_decimals(tx: DataFrame, vocab: Vocabulary,
+def panel_with_cents(tx: DataFrame, vocab: Vocabulary,
                         months: int = TRAILING_MONTHS) -> DataFrame:
-    """The panel plus the exact monthly sums ``in_dec``/``out_dec``."""
+    """The panel plus the exact monthly sums ``in_cents``/``out_cents``."""
     monthly = activity_features(tx, vocab, monthly=True, with_flows=True)
-    return flow_totals_from_decimals(with_trailing_history(monthly, months))
+    return flow_totals_from_cents(with_trailing_history(monthly, months))
 
 
 def join_training_panel(tx: DataFrame, vocab: Vocabulary,
                         months: int = TRAILING_MONTHS) -> DataFrame:
     """(customer, month) rows: activity features, targets, trailing averages, flag."""
-    return panel_with_decimals(tx, vocab, months).select(*PANEL_COLUMNS)
+    return panel_with_cents(tx, vocab, months).select(*PANEL_COLUMNS)
 
 
 def panel_value_columns(vocab: Vocabulary) -> list[str]:
@@ -84,7 +84,7 @@ def training_table(tx: DataFrame, vocab: Vocabulary, out_dir: str,
     flat columns minus the pruned ones), ``history_lookup`` (mean monthly
     flows over all active months) and ``pruned_columns``.
     """
-    panel = panel_with_decimals(tx, vocab, months).persist()
+    panel = panel_with_cents(tx, vocab, months).persist()
     try:
         matrix = panel_correlations(panel.select(*PANEL_COLUMNS), vocab).persist()
         dropped = prune_correlated(matrix, candidate_columns(vocab, include_targets),
@@ -92,7 +92,7 @@ def training_table(tx: DataFrame, vocab: Vocabulary, out_dir: str,
         drop_names = [r["col"] for r in dropped.collect()]
         table = flat_panel(panel.select(*PANEL_COLUMNS), vocab).drop(*drop_names)
         write_table(table, f"{out_dir}/training_table")
-        write_table(history_from_monthly(panel.select("user_id", "month_year", "in_dec", "out_dec"))
+        write_table(history_from_monthly(panel.select("user_id", "month_year", "in_cents", "out_cents"))
                     .select("user_id", "prev_monthly_in_flow_avg", "prev_monthly_out_flow_avg"),
                     f"{out_dir}/history_lookup")
         write_table(dropped.coalesce(1), f"{out_dir}/pruned_columns")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.features import ACTIVITY_COLUMNS, activity_features
-from ledgerlens.operators.flows import flow_totals_from_decimals
 from ledgerlens.operators.history import history_lookup
 from ledgerlens.operators.sampling import month_rows
 from ledgerlens.operators.scoring import (
@@ -27,7 +26,7 @@ from ledgerlens.sources.tables import PREDICTION_COLUMNS
 from ledgerlens.sources.vocab import Vocabulary
 
 from ledgerlens.operators.features import _ACTIVITY_SQL_TEMPLATE
-from ledgerlens.operators.flows import USER_FLOW_TOTALS_SQL
+from ledgerlens.operators.flows import USER_FLOW_TOTALS_SQL, flow_totals_from_cents
 from ledgerlens.operators.history import HISTORY_LOOKUP_SQL
 
 _JULY = "transaction_date >= DATE '2016-07-01' AND transaction_date < DATE '2016-08-01'"
@@ -122,7 +121,7 @@ def _with_history(features: DataFrame, history: DataFrame) -> DataFrame:
 
 def serving_frame(tx: DataFrame, vocab: Vocabulary, month: dt.date,
                   history: DataFrame | None = None) -> DataFrame:
-    """Serving features plus the exact batch totals ``in_dec``/``out_dec``.
+    """Serving features plus the exact batch totals ``in_cents``/``out_cents``.
 
     Without a stored ``history`` it is computed from the feed over the
     months before ``month``; the left join keeps every batch customer and
@@ -155,7 +154,7 @@ def join_history(tx: DataFrame, vocab: Vocabulary, month: dt.date) -> DataFrame:
 def score_batch(tx: DataFrame, vocab: Vocabulary, scorer: Scorer, month: dt.date,
                 history: DataFrame | None = None) -> DataFrame:
     """Predictions with actual totals for every customer active in ``month``."""
-    frame = flow_totals_from_decimals(serving_frame(tx, vocab, month, history))
+    frame = flow_totals_from_cents(serving_frame(tx, vocab, month, history))
     check_features(frame.select(*SERVING_COLUMNS), vocab, scorer)
     # Estimates and actual totals come from the same row: no join.
     est = estimate_columns(scorer, vocab, frame.columns)

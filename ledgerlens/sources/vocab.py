@@ -3,8 +3,8 @@
 The vocabularies fix the feature schema before any job runs: one count and
 one share per transaction type, in ascending ``type_id`` order, and one per
 merchant category group, in ascending code order, plus the null group.  Both
-are small dimension tables; they are validated on Spark and only then
-collected, behind a size check, to build column expressions.
+are small dimension tables, collected once behind a size check, validated,
+and turned into column expressions.
 """
 
 from __future__ import annotations
@@ -29,25 +29,52 @@ class VocabularyError(ValueError):
     """A dimension table lists conflicting entries."""
 
 
+def _bounded_rows(df: DataFrame, what: str) -> list:
+    rows = df.limit(MAX_VOCABULARY + 1).collect()
+    if len(rows) > MAX_VOCABULARY:
+        raise VocabularyError(f"the {what} vocabulary has more than {MAX_VOCABULARY} entries")
+    return rows
+
+
+def _type_rows(types: DataFrame) -> list:
+    """Distinct type rows in type_id order, validated; one small bounded collect."""
+    rows = _bounded_rows(types.select("type_id", "type", "direction").where(
+        F.col("type").isNotNull() & F.col("type_id").isNotNull()).distinct(), "type")
+    conflicts = []
+    for key, label in (("type", "type"), ("type_id", "type_id")):
+        seen: dict = {}
+        for r in rows:
+            seen.setdefault(r[key], []).append(r)
+        conflicts += [f"{label} {k}" for k, v in seen.items() if len(v) > 1]
+    if conflicts:
+        raise VocabularyError("conflicting transaction types: " + ", ".join(sorted(conflicts)))
+    return sorted(rows, key=lambda r: r["type_id"])
+
+
+def _mcc_rows(groups: DataFrame) -> list:
+    rows = _bounded_rows(groups.select("mcc_group", "explanation").where(
+        F.col("mcc_group").isNotNull()).distinct(), "merchant group")
+    seen: dict = {}
+    for r in rows:
+        seen.setdefault(r["mcc_group"], []).append(r)
+    conflicts = sorted(str(k) for k, v in seen.items() if len(v) > 1)
+    if conflicts:
+        raise VocabularyError("conflicting merchant groups: " + ", ".join(conflicts))
+    return sorted(rows, key=lambda r: r["mcc_group"])
+
+
 def type_dimension(types: DataFrame) -> DataFrame:
-    """Distinct (type_id, type, direction) rows; conflicting repeats fail the job.
+    """Distinct (type_id, type, direction) rows in type_id order; conflicting repeats fail.
 
     Rows repeated unchanged collapse to one.  A type with two directions or
     two ids, or an id given to two types, raises :class:`VocabularyError`.
-    Values are kept exactly as stored.
+    Values are kept exactly as stored.  The dimension is small and bounded
+    by ``MAX_VOCABULARY``, so it is validated after one bounded collect.
     """
-    dim = types.select("type_id", "type", "direction").where(
-        F.col("type").isNotNull() & F.col("type_id").isNotNull()).distinct()
-    by_type = dim.groupBy("type").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    by_id = dim.groupBy("type_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    conflicts = (by_type.select(F.concat(F.lit("type "), F.col("type")).alias("what"))
-                 .unionByName(by_id.select(
-                     F.concat(F.lit("type_id "), F.col("type_id").cast("string")).alias("what")))
-                 .limit(20).collect())
-    if conflicts:
-        raise VocabularyError(
-            "conflicting transaction types: " + ", ".join(r["what"] for r in conflicts))
-    return dim.orderBy("type_id")
+    rows = _type_rows(types)
+    return types.sparkSession.createDataFrame(
+        [(r["type_id"], r["type"], r["direction"]) for r in rows],
+        "type_id int, type string, direction string")
 
 
 def mcc_dimension(groups: DataFrame) -> DataFrame:
@@ -56,14 +83,9 @@ def mcc_dimension(groups: DataFrame) -> DataFrame:
     A code listed with two different explanations raises
     :class:`VocabularyError`; unchanged repeats collapse to one.
     """
-    dim = groups.select("mcc_group", "explanation").where(
-        F.col("mcc_group").isNotNull()).distinct()
-    conflicts = (dim.groupBy("mcc_group").agg(F.count(F.lit(1)).alias("n"))
-                 .where("n > 1").limit(20).collect())
-    if conflicts:
-        raise VocabularyError(
-            "conflicting merchant groups: " + ", ".join(str(r["mcc_group"]) for r in conflicts))
-    return dim.orderBy("mcc_group")
+    rows = _mcc_rows(groups)
+    return groups.sparkSession.createDataFrame(
+        [(r["mcc_group"], r["explanation"]) for r in rows], "mcc_group int, explanation string")
 
 
 @dataclass(frozen=True)
@@ -117,11 +139,8 @@ class Vocabulary:
 
 
 def load_vocabulary(types: DataFrame, groups: DataFrame) -> Vocabulary:
-    """Validate both dimensions on Spark and collect them, behind a size check."""
-    type_rows = type_dimension(types).limit(MAX_VOCABULARY + 1).collect()
-    mcc_rows = mcc_dimension(groups).limit(MAX_VOCABULARY + 1).collect()
-    if len(type_rows) > MAX_VOCABULARY or len(mcc_rows) > MAX_VOCABULARY:
-        raise VocabularyError(f"a vocabulary has more than {MAX_VOCABULARY} entries")
+    """Validate both dimensions and collect them, behind a size check."""
+    type_rows, mcc_rows = _type_rows(types), _mcc_rows(groups)
     vocab = Vocabulary(
         types=tuple(r["type"] for r in type_rows),
         directions=tuple(r["direction"] for r in type_rows),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.functions.flows import month_start
+from ledgerlens.functions.flows import cents_to_double, month_start
 from ledgerlens.operators.features import (
     activity_agg_exprs, activity_output_exprs, with_category_positions,
 )
@@ -44,8 +44,8 @@ def monthly_flow_totals_stream(feed: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Streaming (user_id, month_year, in_flow_sum, out_flow_sum) in update mode."""
     agg = _keyed(feed).groupBy(*KEYS).agg(*flow_sum_exprs(vocab))
     return agg.select(*KEYS,
-                      F.coalesce(F.col("in_dec").cast("double"), F.lit(0.0)).alias("in_flow_sum"),
-                      F.coalesce(F.col("out_dec").cast("double"), F.lit(0.0)).alias("out_flow_sum"))
+                      F.coalesce(cents_to_double("in_cents"), F.lit(0.0)).alias("in_flow_sum"),
+                      F.coalesce(cents_to_double("out_cents"), F.lit(0.0)).alias("out_flow_sum"))
 
 
 def monthly_activity_stream(feed: DataFrame, vocab: Vocabulary) -> DataFrame:

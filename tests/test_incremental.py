@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from ledgerlens import jobs
 from ledgerlens.operators import evaluation as ev
-from ledgerlens.operators.flows import monthly_flow_decimals
+from ledgerlens.operators.flows import monthly_flow_cents
 from ledgerlens.plans import incremental, serving
 from ledgerlens.sources import versions
 
@@ -37,7 +37,7 @@ def test_refresh_equals_full_lookup_in_any_order(spark, sf0001, scratch):
     got = incremental.refresh_history_lookup(tx, v, shuffled, f"{scratch}/store")
     approx_equal(rows_of(got.drop("n_months")), want)
     # Merging a month again replaces its contribution: nothing changes.
-    monthly = monthly_flow_decimals(tx, v)
+    monthly = monthly_flow_cents(tx, v)
     m = MONTHS[5]
     incremental.merge_month(spark, monthly.where(F.col("month_year") == F.lit(m)), m,
                             f"{scratch}/store")

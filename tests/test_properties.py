@@ -86,11 +86,16 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_activity_features_shuffle_once_without_python(spark, sf001):
-    plan = plan_text(jobs.activity_features(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") == 1
+def test_activity_features_use_code_generated_hash_aggregates(spark, sf001):
+    df = jobs.activity_features(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "BatchEvalPython" not in plan
+    # The raw rows reach the main aggregate's shuffle only after a partial aggregate.
+    main = [line for line in plan.splitlines() if "partial_count" in line and "_type_pos" in line]
+    assert main
 
 
 def test_metrics_run_without_python(spark, sf001):
