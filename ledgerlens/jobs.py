@@ -493,8 +493,8 @@ def train_flow_models(spark: SparkSession, data_dir: str) -> DataFrame:
     v = load_vocabulary(spark, data_dir)
     rows = panel.join_training_panel(transactions(spark, data_dir), v).persist()
     out_dir = run_folder(spark, "flow_models")
-    models.train_flow_models(rows, BATCH_MONTH, out_dir)
-    reloaded = models.load_flow_models(spark, out_dir)
+    models.train_flow_models(rows, BATCH_MONTH, v, out_dir)
+    reloaded = models.load_flow_models(spark, out_dir, v)
     july = rows.where(F.col("month_year") == F.lit(BATCH_MONTH))
     return models.apply_flow_models(reloaded, july)
 
