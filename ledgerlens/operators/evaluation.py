@@ -91,8 +91,11 @@ GROUP BY wk.flow, wk.segment, wk.n, wk.q1, wk.median, wk.q3, wk.whisker_lo, wk.w
 """
 
 
-def segment_predictions(predictions: DataFrame) -> DataFrame:
-    """(user_id, flow, segment, target, pred, pred_lo, pred_hi): two rows per input row."""
+def segment_predictions(predictions: DataFrame, keep=()) -> DataFrame:
+    """(user_id, flow, segment, target, pred, pred_lo, pred_hi): two rows per input row.
+
+    Columns named in ``keep`` are carried along before ``user_id``.
+    """
     per_flow = F.array(*[
         F.struct(F.lit(flow).alias("flow"),
                  F.col(prefix).alias("target"),
@@ -101,8 +104,9 @@ def segment_predictions(predictions: DataFrame) -> DataFrame:
                  F.col(f"{prefix}_pred_hi").alias("pred_hi"))
         for flow, prefix in FLOW_PREFIXES])
     segment = F.when(F.col("is_new_customer"), F.lit("new")).otherwise(F.lit("returning"))
-    return (predictions.select("user_id", segment.alias("segment"), F.inline(per_flow))
-            .select("user_id", "flow", "segment", "target", "pred", "pred_lo", "pred_hi"))
+    keep = list(keep)
+    return (predictions.select(*keep, "user_id", segment.alias("segment"), F.inline(per_flow))
+            .select(*keep, "user_id", "flow", "segment", "target", "pred", "pred_lo", "pred_hi"))
 
 
 def scored(long: DataFrame) -> DataFrame:

@@ -153,14 +153,18 @@ def profile_table(df: DataFrame) -> DataFrame:
         "n_duplicate_rows")
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """(column, approx_distinct): HyperLogLog++ estimates of distinct non-null values."""
+def approx_distinct_counts(df: DataFrame, rsd: float = 0.015) -> DataFrame:
+    """(column, approx_distinct): HyperLogLog++ estimates of distinct non-null values.
+
+    Values are compared as text, one (column, value) row per cell, so a single
+    sketch aggregate grouped by column serves every column; ``rsd`` 0.015
+    keeps the relative error well inside 5%, and small counts are exact.
+    """
     fields = df.schema.fields
-    est = df.agg(*[F.approx_count_distinct(F.col(f"`{f.name}`"), rsd).alias(f"_d{i}")
-                   for i, f in enumerate(fields)])
-    return est.select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column"), F.col(f"_d{i}").alias("approx_distinct"))
-        for i, f in enumerate(fields)])))
+    names = F.array(*[F.lit(f.name) for f in fields])
+    long = _long_values(df)
+    est = long.groupBy("pos").agg(F.approx_count_distinct("text", rsd).alias("approx_distinct"))
+    return est.select(F.element_at(names, F.col("pos") + 1).alias("column"), "approx_distinct")
 
 
 def histogram(df: DataFrame, bins: int = HISTOGRAM_BINS, columns: list[str] | None = None) -> DataFrame:

@@ -64,42 +64,52 @@ def scored_months(tx: DataFrame, vocab: Vocabulary, scorer: Scorer) -> DataFrame
 
 
 def backtest_monthly_scoring(tx: DataFrame, vocab: Vocabulary, scorer: Scorer,
-                             months: list[dt.date], out_dir: str) -> DataFrame:
+                             months: list[dt.date], out_dir: str,
+                             months_per_commit: int = 12) -> DataFrame:
     """Scores each month as a batch and reports segment metrics per month.
 
-    Predictions and metrics are written per month under ``out_dir``; a
-    restart skips months whose metrics are already committed.
+    Months not yet committed are scored together, ``months_per_commit`` at a
+    time: one write of their predictions partitioned by month, one grouped
+    metrics job, and one commit row per month written in a single append.
+    A restart skips the months already committed.
     """
     spark = tx.sparkSession
-    done = {e["month"] for e in versions.read_log(spark, out_dir)}
+    log = versions.read_log(spark, out_dir)
+    done = {e["month"] for e in log}
     todo = [m for m in months if m.isoformat() not in done]
     if todo:
-        scored = scored_months(tx, vocab, scorer).where(
-            F.col("month_year").isin([F.lit(m) for m in todo])).persist()
-        for m in todo:
-            rows = scored.where(F.col("month_year") == F.lit(m)).drop("month_year")
-            pred_path = versions.write_version(rows, out_dir, "predictions")
-            metrics = ev.segment_metrics(ev.segment_predictions(
-                spark.read.parquet(pred_path)))
-            metric_path = versions.write_version(metrics.coalesce(1), out_dir, "metrics")
-            versions.commit(spark, out_dir, {"month": m.isoformat(), "predictions": pred_path,
-                                             "metrics": metric_path})
-        scored.unpersist()
+        scored = scored_months(tx, vocab, scorer)
+        for i in range(0, len(todo), months_per_commit):
+            chunk = todo[i:i + months_per_commit]
+            rows = scored.where(F.col("month_year").isin([F.lit(m) for m in chunk]))
+            pred_root = versions.new_version_path(out_dir, "predictions")
+            rows.write.partitionBy("month_year").parquet(pred_root)
+            metrics = ev.segment_metrics(
+                ev.segment_predictions(spark.read.parquet(pred_root), keep=("month_year",)),
+                extra_keys=("month_year",))
+            metric_root = versions.new_version_path(out_dir, "metrics")
+            metrics.coalesce(1).write.partitionBy("month_year").parquet(metric_root)
+            versions.commit_many(spark, out_dir, [
+                {"month": m.isoformat(), "predictions": pred_root, "metrics": metric_root}
+                for m in chunk], log)
     return read_backtest(spark, out_dir, months)
 
 
 def read_backtest(spark: SparkSession, out_dir: str, months: list[dt.date]) -> DataFrame:
+    """Committed metrics of ``months``: each month from its latest commit."""
     log = versions.read_log(spark, out_dir)
-    frames = []
+    by_root: dict[str, list[dt.date]] = {}
     for m in months:
         e = versions.latest(log, month=m.isoformat())
         if e:
-            frames.append(spark.read.parquet(e["metrics"])
-                          .select(F.lit(m).alias("month_year"), "*"))
+            by_root.setdefault(e["metrics"], []).append(m)
+    frames = [spark.read.parquet(root).where(F.col("month_year").isin([F.lit(m) for m in ms]))
+              for root, ms in by_root.items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out
+    return out.select("month_year", "flow", "segment", "n_scored", "rmse", "r2", "mae",
+                      "bound_coverage")
 
 
 # ------------------------------------------------------ history refresh
@@ -117,19 +127,23 @@ def refresh_history_lookup(tx: DataFrame, vocab: Vocabulary, months: list[dt.dat
     """
     spark = tx.sparkSession
     monthly = monthly_flow_cents(tx, vocab).persist()
-    done = {e["month"] for e in versions.read_log(spark, store)}
+    log = versions.read_log(spark, store)
+    done = {e["month"] for e in log}
     for m in months:
         if m.isoformat() in done:
             continue
-        merge_month(spark, monthly.where(F.col("month_year") == F.lit(m)), m, store)
+        merge_month(spark, monthly.where(F.col("month_year") == F.lit(m)), m, store, log)
     monthly.unpersist()
     return read_lookup(spark, store)
 
 
 def merge_month(spark: SparkSession, month_totals: DataFrame, month: dt.date,
-                store: str) -> dict:
-    """Merges one month's (user_id, in_cents, out_cents) totals into the lookup."""
-    log = versions.read_log(spark, store)
+                store: str, log: list[dict] | None = None) -> dict:
+    """Merges one month's (user_id, in_cents, out_cents) totals into the lookup.
+
+    ``log`` is the store's committed log as last read; it is extended in place.
+    """
+    log = versions.read_log(spark, store) if log is None else log
     contrib = month_totals.select("user_id", F.coalesce("in_cents", _zero()).alias("in_sum"),
                                   F.coalesce("out_cents", _zero()).alias("out_sum"),
                                   F.lit(1).cast("bigint").alias("n_months"))
@@ -154,7 +168,8 @@ def merge_month(spark: SparkSession, month_totals: DataFrame, month: dt.date,
               .where(F.col("n_months") > 0))
     lookup_path = versions.write_version(lookup, store, "lookup")
     return versions.commit(spark, store, {"month": month.isoformat(),
-                                          "contribution": contrib_path, "lookup": lookup_path})
+                                          "contribution": contrib_path, "lookup": lookup_path},
+                           log)
 
 
 def read_lookup(spark: SparkSession, store: str) -> DataFrame:
@@ -188,7 +203,8 @@ def upsert_serving_predictions(tx: DataFrame, vocab: Vocabulary, scorer: Scorer,
     gives the same table, and a restart resumes at the next month.
     """
     spark = tx.sparkSession
-    done = {e["month"] for e in versions.read_log(spark, store)}
+    log = versions.read_log(spark, store)
+    done = {e["month"] for e in log}
     todo = [m for m in months if m.isoformat() not in done]
     if todo:
         scored = scored_months(tx, vocab, scorer).where(
@@ -197,13 +213,15 @@ def upsert_serving_predictions(tx: DataFrame, vocab: Vocabulary, scorer: Scorer,
             rows = (scored.where(F.col("month_year") == F.lit(m))
                     .withColumnRenamed("month_year", "scored_month")
                     .select(*SERVING_TABLE_COLUMNS))
-            upsert_month(spark, rows, m, store)
+            upsert_month(spark, rows, m, store, log)
         scored.unpersist()
     return read_serving_table(spark, store)
 
 
-def upsert_month(spark: SparkSession, rows: DataFrame, month: dt.date, store: str) -> dict:
-    log = versions.read_log(spark, store)
+def upsert_month(spark: SparkSession, rows: DataFrame, month: dt.date, store: str,
+                 log: list[dict] | None = None) -> dict:
+    """Upserts one month's rows; ``log`` is the store's log as last read, extended in place."""
+    log = versions.read_log(spark, store) if log is None else log
     merged = rows
     if log:
         merged = spark.read.parquet(log[-1]["table"]).unionByName(rows)
@@ -211,7 +229,7 @@ def upsert_month(spark: SparkSession, rows: DataFrame, month: dt.date, store: st
     table = (merged.groupBy("user_id").agg(latest_row.alias("_r"))
              .select("user_id", *[F.col("_r")[c].alias(c) for c in SERVING_TABLE_COLUMNS[1:]]))
     path = versions.write_version(table, store, "table")
-    return versions.commit(spark, store, {"month": month.isoformat(), "table": path})
+    return versions.commit(spark, store, {"month": month.isoformat(), "table": path}, log)
 
 
 def read_serving_table(spark: SparkSession, store: str) -> DataFrame:

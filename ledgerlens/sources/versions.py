@@ -31,13 +31,26 @@ def new_version_path(root: str, kind: str) -> str:
     return f"{root}/{kind}/v-{uuid.uuid4().hex}"
 
 
-def commit(spark: SparkSession, root: str, entry: dict) -> dict:
-    """Appends one commit row; ``entry`` gains the next sequence number."""
-    log = read_log(spark, root)
-    entry = {**entry, "seq": (log[-1]["seq"] + 1) if log else 1}
-    df = spark.createDataFrame([(json.dumps(entry, sort_keys=True),)], "entry string")
+def commit(spark: SparkSession, root: str, entry: dict, log: list[dict] | None = None) -> dict:
+    """Appends one commit row; ``entry`` gains the next sequence number.
+
+    ``log`` is the committed log as the caller last read it; it saves a reread.
+    """
+    return commit_many(spark, root, [entry], log)[0]
+
+
+def commit_many(spark: SparkSession, root: str, entries: list[dict],
+                log: list[dict] | None = None) -> list[dict]:
+    """Appends several commit rows in one write: all of them count, or none."""
+    log = read_log(spark, root) if log is None else log
+    first = (log[-1]["seq"] + 1) if log else 1
+    entries = [{**e, "seq": first + i} for i, e in enumerate(entries)]
+    df = spark.createDataFrame([(json.dumps(e, sort_keys=True),) for e in entries],
+                               "entry string")
     df.coalesce(1).write.mode("append").json(f"{root}/_log")
-    return entry
+    if log is not None:
+        log.extend(entries)
+    return entries
 
 
 def latest(entries: list[dict], **match) -> dict | None:
