@@ -58,8 +58,15 @@ def filter_users(df: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def sort_by_date(tx: DataFrame, date_col: str = "transaction_date") -> DataFrame:
-    """All rows ordered by date ascending, null dates last; ties in any order."""
-    return tx.orderBy(F.asc_nulls_last(date_col))
+    """All rows ordered by date ascending, null dates last; ties in any order.
+
+    The global sort range-partitions its input.  A row id breaks ties, so a
+    date (or a group of identical copies) holding a large share of the rows
+    is split over several range partitions instead of landing in one task.
+    """
+    tie = "_sort_tie"
+    return (tx.withColumn(tie, F.monotonically_increasing_id())
+            .orderBy(F.asc_nulls_last(date_col), F.col(tie)).drop(tie))
 
 
 def month_rows(tx: DataFrame, month: dt.date) -> DataFrame:

@@ -46,7 +46,11 @@ def ingest_transactions(spark: SparkSession, source: str, out_dir: str,
     good = (tagged.where(F.col("_reason").isNull()).drop("_reason")
             .withColumn("month_year", month_start()))
     bad = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    write_table(good, f"{out_dir}/transactions", partition_by=("month_year",))
+    # Rebalancing by month lets adaptive execution size the write tasks: a hot
+    # month is split and small ones are merged, instead of every task writing
+    # a small file into every month's folder.
+    write_table(good.hint("rebalance", "month_year"), f"{out_dir}/transactions",
+                partition_by=("month_year",))
     write_table(bad.coalesce(1), f"{out_dir}/quarantine")
     table = spark.read.parquet(f"{out_dir}/transactions").select(*INGEST_COLUMNS)
     return {"transactions": table, "quarantine": spark.read.parquet(f"{out_dir}/quarantine")}
