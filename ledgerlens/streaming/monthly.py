@@ -95,10 +95,43 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def read_upserted(spark: SparkSession, table: str, keys: Sequence[str] = KEYS) -> DataFrame:
-    """The current table: for each key, the row of the latest batch that touched it."""
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
+    latest = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"),
+        F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values], BATCH_COLUMN)
+
+
+def read_upserted(spark: SparkSession, table: str, keys: Sequence[str] = KEYS,
+                  snapshot: str | None = None) -> DataFrame:
+    """The current table: for each key, the row of the latest batch that touched it.
+
+    With ``snapshot`` (written by :func:`snapshot_upserted`) only the batches
+    after the snapshot are read from the log; the partition filter prunes
+    the older batch folders, so reading stays bounded as the log grows.
+    """
+    log = spark.read.parquet(table)
+    if snapshot is not None:
+        base = spark.read.parquet(snapshot)
+        upto = base.agg(F.max(BATCH_COLUMN)).first()[0]
+        if upto is not None:
+            log = base.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(upto)))
+    return _latest(log, keys).drop(BATCH_COLUMN)
+
+
+def snapshot_upserted(spark: SparkSession, table: str, snapshot: str,
+                      keys: Sequence[str] = KEYS, previous: str | None = None) -> str:
+    """Writes the current table, with the batch each row came from, to ``snapshot``.
+
+    ``previous`` is an earlier snapshot to start from.  The log itself is
+    left as it is.
+    """
     log = spark.read.parquet(table)
-    values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
-    return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
+    if previous is not None:
+        base = spark.read.parquet(previous)
+        upto = base.agg(F.max(BATCH_COLUMN)).first()[0]
+        if upto is not None:
+            log = base.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(upto)))
+    _latest(log, keys).write.mode("overwrite").parquet(snapshot)
+    return snapshot
