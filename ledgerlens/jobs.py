@@ -476,6 +476,11 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.histogram(transactions(spark, data_dir))
 
 
+def booking_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the transaction rows reach the feed, per month."""
+    return profiling.booking_delay_profile(transactions(spark, data_dir))
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct counts of every transaction column."""
     return profiling.approx_distinct_counts(transactions(spark, data_dir))

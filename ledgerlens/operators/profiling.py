@@ -74,6 +74,24 @@ FROM stats s LEFT JOIN top USING ("column") CROSS JOIN dup
 """
 
 
+# Booking delay per transaction month.
+BOOKING_DELAY_PROFILE_SQL = """
+WITH d AS (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month_year,
+         datediff('day', transaction_date, CAST(booked_at AT TIME ZONE 'UTC' AS DATE)) AS delay
+  FROM bank_transactions WHERE transaction_date IS NOT NULL AND booked_at IS NOT NULL
+)
+SELECT month_year, COUNT(*)::BIGINT AS n_rows,
+       COUNT(*) FILTER (WHERE delay > 3)::BIGINT AS n_late,
+       CAST(COUNT(*) FILTER (WHERE delay > 3) AS DOUBLE) / COUNT(*) AS late_share,
+       quantile_cont(delay, 0.5) AS p50_delay_days, quantile_cont(delay, 0.95) AS p95_delay_days,
+       MAX(delay)::BIGINT AS max_delay_days
+FROM d GROUP BY month_year
+"""
+
+LATE_AFTER_DAYS = 3
+
+
 def is_numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, NUMERIC_TYPES)
 
@@ -198,3 +216,27 @@ def histogram(df: DataFrame, bins: int = HISTOGRAM_BINS, columns: list[str] | No
     return (edges.join(counts, ["column", "bin"], "left")
             .select("column", "bin", "bin_lo", "bin_hi",
                     F.coalesce("count", F.lit(0).cast("bigint")).alias("count")))
+
+
+def booking_delay_profile(tx: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """How late rows reach the feed, per calendar month of the transaction.
+
+    The delay is the number of days from the transaction date to the UTC
+    date of ``booked_at``.  Per month: rows, rows later than
+    ``late_after_days``, their share, the exact median and 95th percentile
+    of the delay and the largest delay.  A stream keyed by transaction month
+    has to keep a month's state at least as long as its largest delay.
+    """
+    booked = F.to_date(F.to_utc_timestamp(F.col("booked_at"), F.current_timezone()))
+    delays = (tx.where(F.col("transaction_date").isNotNull() & F.col("booked_at").isNotNull())
+              .select(F.trunc("transaction_date", "month").alias("month_year"),
+                      F.datediff(booked, F.col("transaction_date")).alias("delay")))
+    late = F.col("delay") > late_after_days
+    basic = delays.groupBy("month_year").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late"),
+        F.max("delay").cast("bigint").alias("max_delay_days"))
+    q = quantile_columns(exact_quantiles(delays, ["month_year"], "delay", (0.5, 0.95)),
+                         ["month_year"], ("p50_delay_days", "p95_delay_days"))
+    return basic.join(q, "month_year", "left").select(
+        "month_year", "n_rows", "n_late", (F.col("n_late") / F.col("n_rows")).alias("late_share"),
+        "p50_delay_days", "p95_delay_days", "max_delay_days")

@@ -66,6 +66,7 @@ CASES = [
     ("ingest_transactions", ingest.INGEST_TRANSACTIONS_SQL, None),
     ("column_info", profiling.COLUMN_INFO_SQL, ["column"]),
     ("profile_table", profiling.PROFILE_TABLE_SQL, ["column"]),
+    ("booking_delay_profile", profiling.BOOKING_DELAY_PROFILE_SQL, ["month_year"]),
     ("refresh_history_lookup", history.HISTORY_LOOKUP_WITH_MONTHS_SQL, ["user_id"]),
 ]
 
