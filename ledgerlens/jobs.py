@@ -329,7 +329,10 @@ def prune_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns the greedy correlation pruning drops, with the group that dropped them."""
     v = load_vocabulary(spark, data_dir)
     matrix = correlation_matrix(spark, data_dir).persist()
-    return selection.prune_correlated(matrix, panel.candidate_columns(v))
+    # The result is built from the collected groups and scores, so the matrix can go.
+    dropped = selection.prune_correlated(matrix, panel.candidate_columns(v))
+    matrix.unpersist()
+    return dropped
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -496,10 +499,14 @@ def train_flow_models(spark: SparkSession, data_dir: str) -> DataFrame:
     reloaded models.
     """
     v = load_vocabulary(spark, data_dir)
-    rows = panel.join_training_panel(transactions(spark, data_dir), v).persist()
     out_dir = run_folder(spark, "flow_models")
-    models.train_flow_models(rows, BATCH_MONTH, v, out_dir)
-    reloaded = models.load_flow_models(spark, out_dir, v)
+    # Training and scoring both read the panel: it is written once to the
+    # shared folder, which also cuts the lineage back to the raw rows.
+    storage.write_table(panel.join_training_panel(transactions(spark, data_dir), v),
+                        f"{out_dir}/panel")
+    rows = spark.read.parquet(f"{out_dir}/panel")
+    models.train_flow_models(rows, BATCH_MONTH, v, f"{out_dir}/models")
+    reloaded = models.load_flow_models(spark, f"{out_dir}/models", v)
     july = rows.where(F.col("month_year") == F.lit(BATCH_MONTH))
     return models.apply_flow_models(reloaded, july)
 
