@@ -70,3 +70,8 @@ def duck(data_dir: str):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="ledgerlens-scratch-")
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return scale_dir("sf0.1")
