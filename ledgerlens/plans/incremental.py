@@ -141,34 +141,39 @@ def merge_month(spark: SparkSession, month_totals: DataFrame, month: dt.date,
                 store: str, log: list[dict] | None = None) -> dict:
     """Merges one month's (user_id, in_cents, out_cents) totals into the lookup.
 
-    ``log`` is the store's committed log as last read; it is extended in place.
+    The new lookup version also records this month's contribution per
+    customer (``month_in``, ``month_out``, ``month_n``), so merging the month
+    again subtracts exactly what this merge added.  One write and one commit
+    row per month.  ``log`` is the store's committed log as last read; it is
+    extended in place.
     """
     log = versions.read_log(spark, store) if log is None else log
-    contrib = month_totals.select("user_id", F.coalesce("in_cents", _zero()).alias("in_sum"),
-                                  F.coalesce("out_cents", _zero()).alias("out_sum"),
-                                  F.lit(1).cast("bigint").alias("n_months"))
-    contrib_path = versions.write_version(contrib, store, "contributions")
-    parts = [spark.read.parquet(contrib_path)]
-    current = log[-1]["lookup"] if log else None
-    if current:
-        parts.append(spark.read.parquet(current))
+    zero = _zero()
+    contrib = month_totals.select(
+        "user_id", F.coalesce("in_cents", zero).alias("in_sum"),
+        F.coalesce("out_cents", zero).alias("out_sum"), F.lit(1).cast("bigint").alias("n_months"))
+    parts = [contrib.select("*", F.col("in_sum").alias("month_in"),
+                            F.col("out_sum").alias("month_out"),
+                            F.col("n_months").alias("month_n"))]
+    no_month = [zero.alias("month_in"), zero.alias("month_out"), zero.alias("month_n")]
+    if log:
+        current = spark.read.parquet(log[-1]["lookup"])
+        parts.append(current.select("user_id", "in_sum", "out_sum", "n_months", *no_month))
     previous = versions.latest(log, month=month.isoformat())
     if previous:
-        old = spark.read.parquet(previous["contribution"])
-        parts.append(old.select("user_id", (-F.col("in_sum")).alias("in_sum"),
-                                (-F.col("out_sum")).alias("out_sum"),
-                                (-F.col("n_months")).alias("n_months")))
+        old = spark.read.parquet(previous["lookup"]).where(F.col("month_n") > 0)
+        parts.append(old.select("user_id", (-F.col("month_in")).alias("in_sum"),
+                                (-F.col("month_out")).alias("out_sum"),
+                                (-F.col("month_n")).alias("n_months"), *no_month))
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
     lookup = (merged.groupBy("user_id")
-              .agg(F.sum("in_sum").alias("in_sum"),
-                   F.sum("out_sum").alias("out_sum"),
-                   F.sum("n_months").alias("n_months"))
+              .agg(*[F.sum(c).alias(c) for c in ("in_sum", "out_sum", "n_months", "month_in",
+                                                  "month_out", "month_n")])
               .where(F.col("n_months") > 0))
     lookup_path = versions.write_version(lookup, store, "lookup")
-    return versions.commit(spark, store, {"month": month.isoformat(),
-                                          "contribution": contrib_path, "lookup": lookup_path},
+    return versions.commit(spark, store, {"month": month.isoformat(), "lookup": lookup_path},
                            log)
 
 
