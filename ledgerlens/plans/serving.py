@@ -108,9 +108,10 @@ SERVING_COLUMNS = ["user_id", *ACTIVITY_COLUMNS, "prev_monthly_in_flow_avg",
 PREDICTION_OUTPUT = list(PREDICTION_COLUMNS)
 
 
-def batch_rows(tx: DataFrame, month: dt.date) -> DataFrame:
-    """Rows dated in ``month`` with a customer."""
-    return month_rows(tx, month).where(F.col("user_id").isNotNull())
+def batch_rows(tx: DataFrame, month: dt.date | None) -> DataFrame:
+    """Rows dated in ``month`` with a customer; every row with a customer without a month."""
+    rows = tx if month is None else month_rows(tx, month)
+    return rows.where(F.col("user_id").isNotNull())
 
 
 def _with_history(features: DataFrame, history: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def _with_history(features: DataFrame, history: DataFrame) -> DataFrame:
     return joined.withColumn("is_new_customer", F.col("prev_monthly_in_flow_avg").isNull())
 
 
-def serving_frame(tx: DataFrame, vocab: Vocabulary, month: dt.date,
+def serving_frame(tx: DataFrame, vocab: Vocabulary, month: dt.date | None,
                   history: DataFrame | None = None) -> DataFrame:
     """Serving features plus the exact batch totals ``in_cents``/``out_cents``.
 
@@ -129,6 +130,8 @@ def serving_frame(tx: DataFrame, vocab: Vocabulary, month: dt.date,
     """
     features = activity_features(batch_rows(tx, month), vocab, with_flows=True)
     if history is None:
+        if month is None:
+            raise ValueError("a batch without a month needs a stored history lookup")
         history = history_lookup(tx, vocab, cutoff=month)
     return _with_history(features, history)
 
@@ -151,7 +154,7 @@ def join_history(tx: DataFrame, vocab: Vocabulary, month: dt.date) -> DataFrame:
     return serving_features(tx, vocab, month).drop("is_new_customer")
 
 
-def score_batch(tx: DataFrame, vocab: Vocabulary, scorer: Scorer, month: dt.date,
+def score_batch(tx: DataFrame, vocab: Vocabulary, scorer: Scorer, month: dt.date | None,
                 history: DataFrame | None = None) -> DataFrame:
     """Predictions with actual totals for every customer active in ``month``."""
     frame = flow_totals_from_cents(serving_frame(tx, vocab, month, history))
@@ -163,7 +166,7 @@ def score_batch(tx: DataFrame, vocab: Vocabulary, scorer: Scorer, month: dt.date
                         "in_flow_sum", "out_flow_sum")
 
 
-def batch_predict(tx: DataFrame, vocab: Vocabulary, scorer: Scorer, month: dt.date,
+def batch_predict(tx: DataFrame, vocab: Vocabulary, scorer: Scorer, month: dt.date | None,
                   out_dir: str, history: DataFrame | None = None) -> DataFrame:
     """Scores a batch month, writes the predictions and the evaluation report.
 
@@ -180,3 +183,20 @@ def batch_predict(tx: DataFrame, vocab: Vocabulary, scorer: Scorer, month: dt.da
 
 def predictions_only(df: DataFrame) -> DataFrame:
     return df.select("user_id", "is_new_customer", *PREDICTION_ESTIMATES)
+
+
+def batch_predict_files(spark, transactions_path: str, bundle_path: str, out_dir: str,
+                        month: dt.date | None = None, fmt: str | None = None) -> DataFrame:
+    """Batch scoring from files: a transaction export, a model bundle, an output folder.
+
+    The export is read by column name (CSV with a header, Parquet or JSON);
+    extra columns are ignored.  Without ``month`` every row of the export is
+    the batch, so the export should hold one month; history comes from the
+    bundle's lookup.  Writes ``out_dir/predictions`` and ``out_dir/report``.
+    """
+    from ledgerlens.sources.bundle import load_bundle
+    from ledgerlens.sources.tables import read_transactions
+
+    loaded = load_bundle(spark, bundle_path)
+    tx = read_transactions(spark, transactions_path, fmt)
+    return batch_predict(tx, loaded.vocabulary, loaded.scorer, month, out_dir, loaded.history)

@@ -12,10 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.sources.tables import bind_columns
-
-# Null marker of written CSV files, so an empty string stays distinct from null.
-CSV_NULL = "\\N"
+from ledgerlens.sources.tables import CSV_NULL, bind_columns
 
 # CSV options that keep text exactly as written: Spark trims values on
 # write by default.

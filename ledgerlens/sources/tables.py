@@ -62,6 +62,13 @@ LOOKUP_COLUMNS: dict[str, str] = {
 }
 
 
+# Null marker of CSV files this library writes; an empty string stays distinct from it.
+CSV_NULL = "\\N"
+
+# Texts that count as missing in CSV input.
+CSV_NULL_TOKENS = ("", "NA", CSV_NULL)
+
+
 class MissingColumnsError(ValueError):
     """A table lacks columns a job needs."""
 
@@ -100,12 +107,17 @@ def bind_columns(df: DataFrame, columns: Mapping[str, str],
 
 
 def read_any(spark: SparkSession, path: str, fmt: str | None = None,
-             null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
-    """Read a Parquet, CSV or JSON table; the format follows the suffix by default."""
+             null_tokens: tuple[str, ...] = CSV_NULL_TOKENS) -> DataFrame:
+    """Read a Parquet, CSV or JSON table; the format follows the suffix by default.
+
+    CSV is read with a header, quoted fields may span lines, and the texts
+    in ``null_tokens`` count as missing.
+    """
     fmt = fmt or ("csv" if path.rstrip("/").endswith(".csv") else
                   "json" if path.rstrip("/").endswith(".json") else "parquet")
     if fmt == "csv":
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        df = (spark.read.option("header", True).option("inferSchema", False)
+              .option("multiLine", True).option("escape", '"').csv(path))
         tokens = [t for t in null_tokens if t != ""]
         if tokens:
             df = df.select(*[
@@ -123,7 +135,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_transactions(spark: SparkSession, path: str, fmt: str | None = None,
-                      null_tokens: tuple[str, ...] = ("", "NA")) -> DataFrame:
+                      null_tokens: tuple[str, ...] = CSV_NULL_TOKENS) -> DataFrame:
     """The transaction feed with declared types; columns beyond the declared ones are dropped."""
     raw = read_any(spark, path, fmt, null_tokens)
     return bind_columns(raw, TRANSACTION_COLUMNS, REQUIRED_TRANSACTION_COLUMNS,

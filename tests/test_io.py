@@ -148,3 +148,20 @@ def test_sample_is_seeded_and_partition_free(spark, sf001):
     assert a == b and len(a) == 50 and a != c
     total = frame.count()
     assert sampling.sample_users(frame, total + 10).count() == total
+
+
+def test_batch_predict_from_files(spark, sf001, scratch):
+    from ledgerlens.operators import sampling
+
+    tx = jobs.transactions(spark, sf001)
+    july = sampling.month_rows(tx, jobs.BATCH_MONTH)
+    export = storage.write_table(july.coalesce(1), f"{scratch}/export", fmt="csv")
+    hist = jobs.history_lookup(spark, sf001)
+    path = bundle.save_bundle(f"{scratch}/bundle", jobs.type_table(spark, sf001),
+                              jobs.mcc_table(spark, sf001), hist,
+                              jobs.coefficient_table(spark, sf001))
+    got = serving.batch_predict_files(spark, export, path, f"{scratch}/out", fmt="csv")
+    want = serving.score_batch(tx, jobs.load_vocabulary(spark, sf001), jobs.scorer(spark, sf001),
+                               jobs.BATCH_MONTH, hist)
+    assert sorted(spark_rows(got)[1]) == sorted(spark_rows(want)[1])
+    assert os.path.exists(f"{scratch}/out/report/summary/_SUCCESS")
