@@ -21,7 +21,7 @@ from ledgerlens.plans import incremental, ingest, panel, report, serving
 from ledgerlens.session import run_folder
 from ledgerlens.sources import bundle, storage, tables, vocab as vocabulary
 
-# The batch month the serving jobs score, and the first month after it.
+# The batch month the serving jobs score.
 BATCH_MONTH = dt.date(2016, 7, 1)
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.flows import month_label_compact, month_start
+from ledgerlens.functions.flows import month_label_compact
 from ledgerlens.operators.flows import MONTHLY_FLOW_TOTALS_SQL
 
 DEFAULT_SEED = 20160701
@@ -97,7 +97,3 @@ def user_trajectories(monthly: DataFrame, n: int = 50, seed: int = DEFAULT_SEED)
     return picked.select("user_id", "month_year",
                          month_label_compact(F.col("month_year")).alias("month_label"),
                          "in_flow_sum", "out_flow_sum")
-
-
-def with_month(tx: DataFrame) -> DataFrame:
-    return tx.withColumn("month_year", month_start())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import evaluation as ev
 from ledgerlens.sources.storage import read_table, write_table
-from ledgerlens.sources.tables import PREDICTION_COLUMNS, read_predictions
+from ledgerlens.sources.tables import read_predictions
 
 METRIC_COLUMNS = {"segment": "string", "n_scored": "bigint", "rmse": "double", "r2": "double",
                   "mae": "double", "bound_coverage": "double"}
@@ -85,6 +85,3 @@ def evaluate_saved_predictions(spark: SparkSession, path: str, report_dir: str,
     predictions = read_predictions(spark, path, fmt)
     metrics = ev.segment_metrics(ev.segment_predictions(predictions))
     return read_metrics(spark, write_metrics(metrics, report_dir))
-
-
-REQUIRED_PREDICTION_COLUMNS = tuple(PREDICTION_COLUMNS)

@@ -105,7 +105,6 @@ SELECT p.*, t.in_flow_sum, t.out_flow_sum FROM p JOIN t USING (user_id)
 
 SERVING_COLUMNS = ["user_id", *ACTIVITY_COLUMNS, "prev_monthly_in_flow_avg",
                    "prev_monthly_out_flow_avg", "is_new_customer"]
-PREDICTION_OUTPUT = list(PREDICTION_COLUMNS)
 
 
 def batch_rows(tx: DataFrame, month: dt.date | None) -> DataFrame:
@@ -181,9 +180,6 @@ def batch_predict(tx: DataFrame, vocab: Vocabulary, scorer: Scorer, month: dt.da
     return reread
 
 
-def predictions_only(df: DataFrame) -> DataFrame:
-    return df.select("user_id", "is_new_customer", *PREDICTION_ESTIMATES)
-
 
 def batch_predict_files(spark, transactions_path: str, bundle_path: str, out_dir: str,
                         month: dt.date | None = None, fmt: str | None = None) -> DataFrame:
