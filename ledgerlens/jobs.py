@@ -238,6 +238,11 @@ def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.predicted_vs_actual(segment_predictions(spark, data_dir))
 
 
+def predicted_vs_actual_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted-versus-actual density grid per flow and segment."""
+    return evaluation.predicted_vs_actual_grid(segment_predictions(spark, data_dir))
+
+
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.residuals(segment_predictions(spark, data_dir))
 

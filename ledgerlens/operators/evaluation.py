@@ -208,3 +208,32 @@ def approx_bound_size_box_stats(long: DataFrame, accuracy: int = APPROX_ACCURACY
                  F.percentile_approx(w, [0.25, 0.5, 0.75], accuracy).alias("_q"))
             .select("flow", "segment", "n", F.col("_q")[0].alias("q1"),
                     F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")))
+
+
+def predicted_vs_actual_grid(long: DataFrame, bins: int = 50) -> DataFrame:
+    """The predicted-versus-actual chart as a density grid, for very many customers.
+
+    Per (flow, segment) both axes share one range, from the smallest to the
+    largest actual or predicted value, so the identity line is the grid's
+    diagonal.  Output (flow, segment, actual_bin, predicted_bin, lo, width,
+    n): the number of scored customers per cell, empty cells omitted; the
+    maximum falls in the last bin.  The size of the result is bounded by
+    ``bins`` squared per segment, whatever the number of customers.
+    """
+    pts = predicted_vs_actual(long)
+    ranges = pts.groupBy("flow", "segment").agg(
+        F.least(F.min("actual"), F.min("predicted")).alias("lo"),
+        F.greatest(F.max("actual"), F.max("predicted")).alias("hi"))
+    # One row per (flow, segment): at most four.
+    joined = pts.join(F.broadcast(ranges), ["flow", "segment"])
+    width = (F.col("hi") - F.col("lo")) / bins
+
+    def bin_of(c: str):
+        return (F.when(F.col("hi") > F.col("lo"),
+                       F.least(F.floor((F.col(c) - F.col("lo")) / width), F.lit(bins - 1)))
+                .otherwise(F.lit(0)).cast("int"))
+
+    return (joined.groupBy("flow", "segment", bin_of("actual").alias("actual_bin"),
+                           bin_of("predicted").alias("predicted_bin"), "lo",
+                           width.alias("width"))
+            .agg(F.count(F.lit(1)).alias("n")))

@@ -111,3 +111,22 @@ def test_histograms_cover_every_value(spark, sf001):
         assert len(bins) == 20
         assert all(math.isclose(a["bin_hi"], b["bin_lo"], rel_tol=1e-12, abs_tol=1e-9)
                    for a, b in zip(bins, bins[1:]))
+
+
+def test_predicted_vs_actual_grid_matches_numpy(spark, sf001):
+    import numpy as np
+
+    pts = jobs.predicted_vs_actual(spark, sf001).collect()
+    grid = jobs.predicted_vs_actual_grid(spark, sf001).collect()
+    for key in {(p["flow"], p["segment"]) for p in pts}:
+        a = np.array([p["actual"] for p in pts if (p["flow"], p["segment"]) == key])
+        b = np.array([p["predicted"] for p in pts if (p["flow"], p["segment"]) == key])
+        lo, hi = min(a.min(), b.min()), max(a.max(), b.max())
+        want, _, _ = np.histogram2d(a, b, bins=50, range=[[lo, hi], [lo, hi]])
+        cells = [g for g in grid if (g["flow"], g["segment"]) == key]
+        got = np.zeros((50, 50))
+        for g in cells:
+            got[g["actual_bin"], g["predicted_bin"]] = g["n"]
+        assert got.sum() == len(a)
+        # numpy and Spark may place a value sitting exactly on a bin edge differently.
+        assert np.abs(got - want).sum() <= 2 * max(1, int(0.01 * len(a)))
