@@ -26,26 +26,32 @@ BATCH_MONTH = dt.date(2016, 7, 1)
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction feed bound by name with declared types."""
     return tables.read_transactions(spark, tables.table_path(data_dir, "bank_transactions"))
 
 
 def type_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction type table."""
     return tables.read_types(spark, tables.table_path(data_dir, "transaction_types"))
 
 
 def mcc_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchant category group table."""
     return tables.read_mcc_groups(spark, tables.table_path(data_dir, "mcc_groups"))
 
 
 def coefficient_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scorer weights."""
     return tables.read_coefficients(spark, tables.table_path(data_dir, "flow_model_coefficients"))
 
 
 def saved_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved predictions with actual totals, bound by name."""
     return tables.read_predictions(spark, tables.table_path(data_dir, "saved_predictions"))
 
 
 def load_vocabulary(spark: SparkSession, data_dir: str) -> vocabulary.Vocabulary:
+    """The validated type and merchant-group vocabularies."""
     return vocabulary.load_vocabulary(type_table(spark, data_dir), mcc_table(spark, data_dir))
 
 
@@ -135,30 +141,36 @@ def monthly_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions per vocabulary type per customer, one column per type."""
     v = load_vocabulary(spark, data_dir)
     return feat.type_counts(activity_features(spark, data_dir), v)
 
 
 def type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vocabulary type's share of the amount per customer."""
     v = load_vocabulary(spark, data_dir)
     return feat.type_shares(activity_features(spark, data_dir), v)
 
 
 def mcc_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions per merchant group per customer, plus the no-group bucket."""
     v = load_vocabulary(spark, data_dir)
     return feat.mcc_counts(activity_features(spark, data_dir), v)
 
 
 def mcc_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant group's share of the amount per customer."""
     v = load_vocabulary(spark, data_dir)
     return feat.mcc_shares(activity_features(spark, data_dir), v)
 
 
 def distinct_types_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct transaction type values per customer."""
     return activity_features(spark, data_dir).select("user_id", "num_ttypes_seen")
 
 
 def distinct_mcc_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct merchant groups per customer, a missing group counting as one."""
     return activity_features(spark, data_dir).select("user_id", "num_mcc_groups_seen")
 
 
@@ -209,18 +221,22 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root mean squared error per flow and segment."""
     return segment_metrics(spark, data_dir).select("flow", "segment", "rmse")
 
 
 def r_squared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient of determination per flow and segment."""
     return segment_metrics(spark, data_dir).select("flow", "segment", "r2")
 
 
 def mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute error per flow and segment."""
     return segment_metrics(spark, data_dir).select("flow", "segment", "mae")
 
 
 def bound_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of actual totals inside the predicted bounds per flow and segment."""
     return segment_metrics(spark, data_dir).select("flow", "segment", "bound_coverage")
 
 
@@ -235,6 +251,7 @@ def union_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted totals per customer and flow."""
     return evaluation.predicted_vs_actual(segment_predictions(spark, data_dir))
 
 
@@ -244,6 +261,7 @@ def predicted_vs_actual_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted minus actual per customer and flow."""
     return evaluation.residuals(segment_predictions(spark, data_dir))
 
 
@@ -357,6 +375,7 @@ def training_table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorer(spark: SparkSession, data_dir: str) -> scoring.Scorer:
+    """The validated stored scorer."""
     return scoring.load_scorer(coefficient_table(spark, data_dir))
 
 
