@@ -103,6 +103,11 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str,
     misses a target rank the band widens to the whole group.
     """
     groups = list(groups)
+    if not groups:
+        # One group of everything: a constant key keeps the joins keyed.
+        key = "_all"
+        out = exact_quantiles(values.withColumn(key, F.lit(0)), [key], value, probs)
+        return out.drop(key)
     vals = values.select(*groups, F.col(value).cast("double").alias(value))
     result = None
     for half_width in (BAND_HALF_WIDTH, 1.0):
@@ -137,6 +142,9 @@ def describe(values: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     when a group has no non-null value.
     """
     groups = list(groups)
+    if not groups:
+        key = "_all"
+        return describe(values.withColumn(key, F.lit(0)), [key], value).drop(key)
     v = F.col(value).cast("double")
     basic = values.groupBy(*groups).agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
