@@ -85,11 +85,36 @@ def local_os_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside ``path``; empty when it does not exist."""
+    if is_local_path(path):
+        local = local_os_path(path)
+        return sorted(os.listdir(local)) if os.path.isdir(local) else []
+    hpath, fs = _hadoop_fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Creates an empty file at ``path``."""
+    if is_local_path(path):
+        with open(local_os_path(path), "w", encoding="utf-8"):
+            pass
+        return
+    hpath, fs = _hadoop_fs(spark, path)
+    fs.create(hpath, True).close()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local or Hadoop)."""
     if is_local_path(path):
         return os.path.exists(local_os_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop_fs(spark, path)
     return bool(fs.exists(hpath))

@@ -12,8 +12,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.session import list_names, touch
 from ledgerlens.sources.tables import CSV_NULL, bind_columns
 
+# Marker file in every folder this library writes.  A folder is only ever
+# replaced when it carries the marker or holds no visible files, so a rerun
+# replaces the library's own earlier output and never anything else.
+OUTPUT_MARKER = "_LEDGERLENS_OUTPUT"
+
+
+class ForeignOutputError(FileExistsError):
+    """An output folder exists and was not written by this library."""
+
+
+def claim_output(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is absent, empty of visible files, or marked as ours."""
+    names = list_names(spark, path)
+    visible = [n for n in names if not n.startswith(("_", "."))]
+    if visible and OUTPUT_MARKER not in names:
+        raise ForeignOutputError(f"{path} holds files this library did not write; "
+                                 "choose another output folder")
+
+
+def mark_output(spark: SparkSession, path: str) -> None:
+    touch(spark, f"{path}/{OUTPUT_MARKER}")
+
 # CSV options that keep text exactly as written: Spark trims values on
 # write by default.
 CSV_WRITE_OPTIONS = {
@@ -42,10 +65,14 @@ CSV_READ_OPTIONS = {
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: tuple[str, ...] = (), dynamic: bool = False) -> str:
-    """Write ``df`` to ``path``, replacing what an earlier run wrote there.
+    """Write ``df`` to ``path``, replacing what an earlier run of this library wrote there.
 
-    With ``dynamic`` only the partitions present in ``df`` are replaced.
+    With ``dynamic`` only the partitions present in ``df`` are replaced.  A
+    folder holding files this library did not write raises
+    :class:`ForeignOutputError` instead of being replaced.
     """
+    spark = df.sparkSession
+    claim_output(spark, path)
     writer = df.write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -57,6 +84,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
         writer.json(path)
     else:
         writer.parquet(path)
+    mark_output(spark, path)
     return path
 
 

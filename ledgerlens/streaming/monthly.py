@@ -28,6 +28,7 @@ from ledgerlens.operators.features import (
     activity_agg_exprs, activity_output_exprs, with_category_positions,
 )
 from ledgerlens.operators.flows import flow_sum_exprs
+from ledgerlens.sources.storage import write_table
 from ledgerlens.sources.vocab import Vocabulary
 
 BATCH_COLUMN = "_batch_id"
@@ -133,5 +134,5 @@ def snapshot_upserted(spark: SparkSession, table: str, snapshot: str,
         upto = base.agg(F.max(BATCH_COLUMN)).first()[0]
         if upto is not None:
             log = base.unionByName(log.where(F.col(BATCH_COLUMN) > F.lit(upto)))
-    _latest(log, keys).write.mode("overwrite").parquet(snapshot)
+    write_table(_latest(log, keys), snapshot)
     return snapshot

@@ -165,3 +165,18 @@ def test_batch_predict_from_files(spark, sf001, scratch):
                                jobs.BATCH_MONTH, hist)
     assert sorted(spark_rows(got)[1]) == sorted(spark_rows(want)[1])
     assert os.path.exists(f"{scratch}/out/report/summary/_SUCCESS")
+
+
+def test_outputs_replace_only_what_the_library_wrote(spark, scratch):
+    df = spark.createDataFrame([(1,)], "x int")
+    path = storage.write_table(df, f"{scratch}/own")
+    storage.write_table(df.union(df), path)
+    assert spark.read.parquet(path).count() == 2
+    foreign = f"{scratch}/foreign"
+    os.makedirs(foreign)
+    # A made-up file standing for data someone else keeps in the folder.
+    with open(f"{foreign}/keep.txt", "w", encoding="utf-8") as fh:
+        fh.write("not ours")
+    with pytest.raises(storage.ForeignOutputError):
+        storage.write_table(df, foreign)
+    assert os.path.exists(f"{foreign}/keep.txt")
