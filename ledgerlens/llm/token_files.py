@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,9 @@ from ledgerlens.session import run_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-CACHED_WORDS = 300_000
+CACHED_WORDS = 600_000
 LONGEST_CACHED = 64
+PUNCTUATION = b".,;:!?#$%&*|()"
 
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -40,8 +43,9 @@ FILE_OPTIONS = {
 class WordIds(dict):
     """Ids of words between blanks, packed as little-endian unsigned 32-bit integers.
 
-    The tokenizer never joins characters across white space, so words can be
-    encoded once and looked up afterwards.
+    The tokenizer lower-cases, and never joins characters across white space or
+    letters with punctuation.  Words can therefore be encoded once, apart from
+    the punctuation behind them, and looked up afterwards.
     """
 
     def __init__(self, tokenizer: str):
@@ -51,14 +55,34 @@ class WordIds(dict):
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
 
+    def look_up(self, words: set[bytes]) -> None:
+        """Encodes the words that are not known yet."""
+        parts = {}
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            if stem == word or not stem.decode()[-1:].isalpha():
+                stem = word
+            parts[word] = stem, word[len(stem):]
+        new = list({part for both in parts.values() for part in both}.difference(self))
+        encoded = self.tokenizer.encode_batch_fast([x.decode() for x in new],
+                                                   add_special_tokens=False)
+        for part, found in zip(new, encoded):
+            self[part] = array("I", found.ids).tobytes()
+        for word, (stem, rest) in parts.items():
+            self[word] = self[stem] + self[rest]
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self) >= CACHED_WORDS:
             self.clear()
-        new = list(set().union(*split).difference(self))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        end = np.array([END_ID], "<u4").tobytes()
+        split = []
+        for text in texts:
+            content = text.encode()
+            if b"<|" not in content:  # else it may name a special token, where case matters
+                content = content.lower()
+            split.append(content.replace(b"\n", b" ").split(b" "))
+        new = set().union(*split).difference(self)
+        self.look_up(new)
+        end = array("I", [END_ID]).tobytes()
         out = [b"".join([*map(self.__getitem__, words), end]) for words in split]
         for word in new:
             if len(word) > LONGEST_CACHED:
@@ -66,6 +90,12 @@ class WordIds(dict):
         return out
 
 
+@cache
+def word_ids(tokenizer: str) -> WordIds:
+    """One table for all tasks of a Python worker."""
+    return WordIds(tokenizer)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str) -> None:
     """Encodes every text and writes one row a document, sorted by ``doc_id``.
 
@@ -75,7 +105,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str) -> None:
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = word_ids(tokenizer)
         for part in text_slices(batches):
             ids = words.encode(part.column("text").to_pylist())
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4

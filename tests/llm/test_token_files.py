@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 from ledgerlens.llm import token_files
 
 TEXTS = ["One two  two\nthree's", "", None, "É é ́x ΣΑΣ ΑΣ\n", "a<|endoftext|>b c", "x" * 3000,
-         "\x1c\x1d a\xa0b\t c", "12345 !!!?? don't"]
+         "\x1c\x1d a\xa0b\t c", "12345 !!!?? don't",
+         "The END. Été.... a<. b…! <|ENDOFTEXT|> 12.", "<|x THE.", "DON'T'S' $$$ x'S."]
 
 
 def test_ids_places_and_checksums(spark, documents, tmp_path):
