@@ -8,9 +8,9 @@ one component of a chunk agree: each document is listed once for every
 component left out.  Pairs that meet are confirmed on their full shingle sets.
 
 Documents with equal sets are one node.  Groups of near copies would meet in
-all pairs, so each document is first compared with the best connected one of
-each list.  Afterwards only lists whose documents are still in different
-components need the rest of their pairs.
+all pairs, so each document is first compared with one of each list: the best
+connected, then others in turn.  Only documents of a list that are in different
+components after that need the rest of their pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,8 @@ RADIUS = 2 * CHUNKS - 1
 # deviation of 2.8; no pair with more than this many is worth its exact sets.
 WORTH = 22
 MIN_PERCENT = 80
+BLOCK = 1000  # documents of a long list that are compared at once
+STARS = 2  # times that lists are compared with one of theirs before all pairs
 
 CACHED_WORDS = 500_000
 SET_HASH = ("set_high", "set_low")
@@ -76,12 +79,12 @@ def shingle_hashes(words: list[bytes], length: int) -> np.ndarray:
     return np.unique(runs)
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of SIZE 16-bit components for each set, none of them empty."""
+def signatures(sets: list[np.ndarray], size: int = SIZE) -> np.ndarray:
+    """A row of ``size`` 16-bit components for each set, none of them empty."""
     starts = np.cumsum([0, *map(len, sets)])[:-1]
     values = np.concatenate(sets)
-    factors = np.random.default_rng(11).integers(1, 2 ** 63, SIZE, np.uint64) * np.uint64(2) + np.uint64(1)
-    out = np.empty((len(sets), SIZE), np.uint16)
+    factors = np.random.default_rng(11).integers(1, 2 ** 63, size, np.uint64) * np.uint64(2) + np.uint64(1)
+    out = np.empty((len(sets), size), np.uint16)
     for k, factor in enumerate(factors):
         smallest = np.minimum.reduceat(values * factor, starts)
         out[:, k] = spread(smallest) >> np.uint64(48)
@@ -124,12 +127,13 @@ def listed(nodes: DataFrame) -> DataFrame:
             # the sum of all but one component, told apart by the one left out
             keys = spread(chunks.sum(2, keepdims=True) - chunks + salts.reshape(CHUNKS, CHUNK))
             ids = np.repeat(np.arange(batch.num_rows), SIZE)
+            places = np.tile(np.arange(SIZE, dtype=np.int8), batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(ids)), pa.array(keys.ravel().view(np.int64))],
-                ["doc_id", "key"])
+                [batch.column("doc_id").take(pa.array(ids)), pa.array(keys.ravel().view(np.int64)),
+                 pa.array(places)], ["doc_id", "key", "place"])
 
     kind = nodes.schema["doc_id"].dataType.simpleString()
-    return nodes.select("doc_id", "signature").mapInArrow(run, f"doc_id {kind}, key bigint")
+    return nodes.select("doc_id", "signature").mapInArrow(run, f"doc_id {kind}, key bigint, place tinyint")
 
 
 def near_signatures(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -182,6 +186,133 @@ def write(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def with_centre(lists: DataFrame) -> DataFrame:
+    """Each document of a list with the one of highest order, if not yet connected."""
+    centres = lists.groupBy("key").agg(F.max_by(
+        F.struct(F.col("doc_id").alias("centre"), F.col("component").alias("of_centre")),
+        F.struct("order", "doc_id")).alias("_top")).select("key", "_top.*")
+    return (lists.join(centres, "key").where("component <> of_centre")
+            .select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
+            .distinct())
+
+
+def packed_sets(texts: DataFrame, shingle: int) -> DataFrame:
+    """``doc_id`` and its set of shingles as sorted 32-bit hashes."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            sets = [shingle_hashes(words_in(t), shingle) for t in part.column("text").to_pylist()]
+            packed = [np.unique((x >> np.uint64(32)).astype(np.uint32)).tobytes() for x in sets]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), binary_column(packed)],
+                                             ["doc_id", "runs"])
+
+    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, runs binary")
+
+
+def similar_sets(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Which of the others are similar enough, or within a hash collision of it."""
+    sizes = np.fromiter(map(len, others), np.int64, len(others))
+    values = np.concatenate(others)
+    found = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    shared = np.add.reduceat(found, np.cumsum(sizes) - sizes) + 1
+    return 100 * shared >= MIN_PERCENT * (len(one) + sizes - shared)
+
+
+def first_meeting(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The place of the first list that a document shares with each of the others."""
+    same = (one == others).reshape(-1, CHUNKS, CHUNK)
+    chunk = (same.sum(2) >= CHUNK - 1).argmax(1)
+    return chunk * CHUNK + same[np.arange(len(same)), chunk].argmin(1)
+
+
+def all_pairs(lists: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Similar pairs of a list whose documents are not yet connected.
+
+    A long list is dealt into blocks and every two blocks meet in a group of
+    their own, so no task holds a whole list.  Only similar pairs leave it, each
+    from the first list that the two share.
+    """
+    blocks = lists.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    dealt = (lists.select("key", "place", "doc_id", "component").join(blocks, "key")
+             .join(nodes.select("doc_id", "signature"), "doc_id").join(sets, "doc_id")
+             .withColumn("own", own)
+             .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("low", F.least("own", "with")).withColumn("high", F.greatest("own", "with")))
+    ordered = (dealt.select("key", "low", "high", "own", "place", "doc_id", "component", "signature", "runs")
+               .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high"))
+
+    def compare(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions of similar pairs in a table of whole groups."""
+        group = np.stack([table.column(c).to_numpy() for c in ("key", "low", "high")])
+        edges = [0, *(np.flatnonzero((group[:, 1:] != group[:, :-1]).any(0)) + 1).tolist(), table.num_rows]
+        block, place = table.column("own").to_numpy(), table.column("place").to_numpy()
+        _, component = np.unique(table.column("component").to_numpy(), return_inverse=True)
+        coarse = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, SIZE)
+        sets = [np.frombuffer(x, np.uint32) for x in table.column("runs").to_pylist()]
+        for start, end in zip(edges, edges[1:]):
+            two = group[1, start] != group[2, start]
+            inside, counts = np.unique(component[start:end], return_counts=True)
+            largest = inside[counts.argmax()]
+            for i in range(start, end):
+                if component[i] == largest:  # met from the other side
+                    continue
+                others = np.arange(start, end)
+                # of two small components, the pair is taken from the higher one
+                wanted = (component[start:end] == largest) | (component[start:end] < component[i])
+                if two:
+                    wanted &= block[start:end] != block[i]
+                others = others[wanted]
+                others = others[first_meeting(coarse[i], coarse[others]) == place[i]]
+                others = others[(coarse[others] != coarse[i]).sum(1) <= WORTH]
+                if len(others):
+                    others = others[similar_sets(sets[i], [sets[k] for k in others])]
+                    yield np.full(len(others), i), others
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            found = list(compare(table)) if table.num_rows else []
+            if found:
+                ids = table.column("doc_id").combine_chunks()
+                one, other = (ids.take(pa.array(np.concatenate(side))) for side in zip(*found))
+                low = pa.compute.less(one, other)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.compute.if_else(low, one, other), pa.compute.if_else(low, other, one)], ["a", "b"])
+
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            same = np.ones(batch.num_rows, bool)
+            for name in ("key", "low", "high"):
+                same &= batch.column(name).to_numpy() == batch.column(name)[-1].as_py()
+            cut = batch.num_rows - (int(same[::-1].argmin()) if not same.all() else batch.num_rows)
+            if cut or (waiting and not same_group(waiting[-1], batch)):
+                yield from pairs(pa.Table.from_batches([*waiting, batch.slice(0, cut)]))
+                waiting = []
+            waiting.append(batch.slice(cut))
+        if waiting:
+            yield from pairs(pa.Table.from_batches(waiting))
+
+    kind = lists.schema["doc_id"].dataType.simpleString()
+    return ordered.mapInArrow(run, f"a {kind}, b {kind}")
+
+
+def same_group(last: pa.RecordBatch, batch: pa.RecordBatch) -> bool:
+    """Whether a batch begins with the group that the one before it ends with."""
+    return all(last.column(name)[-1] == batch.column(name)[0] for name in ("key", "low", "high"))
+
+
+def still_open(lists: DataFrame, found: DataFrame, step: int) -> DataFrame:
+    """Lists whose documents are in several components, in a new order."""
+    placed = (lists.select("key", "place", "doc_id")
+              .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    several = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("key"))
+    return placed.join(several, "key").withColumn("order", F.xxhash64("doc_id", F.lit(step)))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5) -> DataFrame:
     """The component of every document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -198,28 +329,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 5) -> DataFrame:
     keys = listed(nodes)
     often = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     lists = write(keys.join(often, "key"), "lists")
-    weight = lists.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    centres = lists.join(weight, "doc_id").groupBy("key").agg(
-        F.max_by("doc_id", F.struct("weight", "doc_id")).alias("a"))
-    first = (lists.join(centres, "key").where("a <> doc_id")
-             .select("a", F.col("doc_id").alias("b")).distinct())
-    links = write(confirmed(near_signatures(first, nodes), docs, shingle), "links")
-
-    found = components(links)
-    placed = lists.select("key", "doc_id").join(
-        found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id"))
-    open_keys = placed.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    left = write(placed.join(open_keys, "key"), "open-lists")
-    one, other = (left.select("key", F.col("doc_id").alias(n), F.col("component").alias(f"of_{n}"))
-                  for n in ("a", "b"))
-    rest = (one.join(other, "key").where("a < b and of_a <> of_b").select("a", "b").distinct()
-            .join(first, ["a", "b"], "left_anti")
-            .join(first.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
-    more = write(confirmed(near_signatures(rest, nodes), docs, shingle), "more-links")
-
-    final = components(links.union(more))
+    texts = write(id_and_text(docs).join(lists.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    weight = lists.groupBy("doc_id").agg(F.sum("size").alias("order"))
+    open_lists = write(lists.select("key", "place", "doc_id", F.col("doc_id").alias("component"))
+                       .join(weight, "doc_id"), "open-lists")
+
+    tested = links = None
+    for step in range(STARS + 1):
+        if step < STARS:
+            pairs = near_signatures(with_centre(open_lists), nodes)
+        else:
+            pairs = all_pairs(open_lists, nodes, packed_sets(texts, shingle)).join(tested, ["a", "b"], "left_anti")
+        pairs = write(pairs, "pairs")
+        new = write(confirmed(pairs, texts, shingle), "links")
+        tested = pairs if tested is None else tested.union(pairs)
+        links = new if links is None else links.union(new)
+        final = components(links)
+        if step < STARS:
+            open_lists = write(still_open(lists, final, step), "open-lists")
+
     placed_nodes = (nodes.select(*SET_HASH, "doc_id")
                     .join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                     .select(*SET_HASH, F.coalesce("component", "doc_id").alias("component_id")))
