@@ -17,12 +17,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import ensure_checkpoint_dir
+
 # Relative rank error of the approximate pass; the exact band is a few times
 # wider than this, so its size is a small, fixed fraction of the group.
 APPROX_ACCURACY = 10000
 BAND_HALF_WIDTH = 4.0 / APPROX_ACCURACY
-# Groups up to this many values are ranked whole; the band never exceeds it by much.
-SMALL_GROUP = 20000
 
 
 def safe_corr(y: Column | str, x: Column | str) -> Column:
@@ -45,14 +45,10 @@ def _band_bounds(values: DataFrame, groups: list[str], value: str,
         F.percentile_approx(value, lows + highs, APPROX_ACCURACY).alias("_approx"),
     ).where(F.col("_n") > 0)
     k = len(probs)
-    # Groups small enough to rank whole use the full range as their band.
-    small = F.col("_n") <= SMALL_GROUP
     per_prob = F.array(*[
         F.struct(F.lit(i).alias("p_idx"), F.lit(float(p)).alias("prob"),
-                 (F.when(small, F.col("_min")).otherwise(F.col("_approx")[i])
-                  if lows[i] > 0 else F.col("_min")).alias("band_lo"),
-                 (F.when(small, F.col("_max")).otherwise(F.col("_approx")[k + i])
-                  if highs[i] < 1 else F.col("_max")).alias("band_hi"))
+                 (F.col("_approx")[i] if lows[i] > 0 else F.col("_min")).alias("band_lo"),
+                 (F.col("_approx")[k + i] if highs[i] < 1 else F.col("_max")).alias("band_hi"))
         for i, p in enumerate(probs)])
     out = stats.select(*groups, "_n", F.inline(per_prob))
     pos = F.col("prob") * (F.col("_n") - 1)
@@ -116,7 +112,8 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str,
         if half_width >= 1.0:
             result = found if result is None else result.unionByName(found)
             break
-        found = found.persist()
+        ensure_checkpoint_dir(values.sparkSession)
+        found = found.checkpoint()
         missed = found.where(~F.col("_found")).select(*groups).distinct()
         if missed.limit(1).count() == 0:
             result = found if result is None else result.unionByName(found)

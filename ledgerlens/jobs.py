@@ -302,7 +302,7 @@ def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_month_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """July 2016 rows of 200 sampled customers, written as CSV and reread."""
     extract = sampling.sample_month_extract(transactions(spark, data_dir), BATCH_MONTH, 200)
-    path = storage.write_table(extract.coalesce(1), run_folder(spark, "sample_month_extract"),
+    path = storage.write_table(extract, run_folder(spark, "sample_month_extract"),
                                fmt="csv")
     reread = storage.read_table(spark, path, tables.TRANSACTION_COLUMNS, fmt="csv",
                                 table="extract")

@@ -123,11 +123,12 @@ def column_info(df: DataFrame) -> DataFrame:
 
 
 def _long_values(df: DataFrame) -> DataFrame:
-    """(pos, text, num): one row per input row and column."""
+    """(pos, text, num, value): one row per input row and column; ``value`` keeps parts of seconds."""
     structs = []
     for i, f in enumerate(df.schema.fields):
         num = F.col(f"`{f.name}`").cast("double") if is_numeric(f.dataType) else F.lit(None).cast("double")
-        structs.append(F.struct(F.lit(i).alias("pos"), value_text(f).alias("text"), num.alias("num")))
+        structs.append(F.struct(F.lit(i).alias("pos"), value_text(f).alias("text"), num.alias("num"),
+                                F.col(f"`{f.name}`").cast("string").alias("value")))
     return df.select(F.inline(F.array(*structs)))
 
 
@@ -142,10 +143,11 @@ def profile_table(df: DataFrame) -> DataFrame:
     fields = df.schema.fields
     names = F.array(*[F.lit(f.name) for f in fields])
     long = _long_values(df)
-    freq = (long.where(F.col("text").isNotNull()).groupBy("pos", "text")
-            .agg(F.count(F.lit(1)).alias("cnt")))
+    freq = (long.where(F.col("text").isNotNull()).groupBy("pos", "text", "value")
+            .agg(F.count(F.lit(1)).alias("cnt")).groupBy("pos", "text")
+            .agg(F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("values")))
     top = freq.groupBy("pos").agg(
-        F.count(F.lit(1)).alias("n_distinct"),
+        F.sum("values").alias("n_distinct"),
         F.min_by("text", F.struct((-F.col("cnt")).alias("k"), F.col("text").alias("t")))
         .alias("top_value"),
         F.max("cnt").alias("top_count"))
@@ -181,7 +183,7 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.015) -> DataFrame:
     fields = df.schema.fields
     names = F.array(*[F.lit(f.name) for f in fields])
     long = _long_values(df)
-    est = long.groupBy("pos").agg(F.approx_count_distinct("text", rsd).alias("approx_distinct"))
+    est = long.groupBy("pos").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
     return est.select(F.element_at(names, F.col("pos") + 1).alias("column"), "approx_distinct")
 
 

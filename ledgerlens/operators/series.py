@@ -122,7 +122,9 @@ def user_series_statistics(monthly: DataFrame) -> DataFrame:
         for k in (1, 2):
             aggs.append(safe_corr(F.col(c), F.col(f"{c}_lag{k}")).alias(f"{flow}_autocorr_lag{k}"))
     for flow, c in FLOWS:
-        aggs.append(F.try_divide(F.stddev_pop(c), F.avg(c)).alias(f"{flow}_rel_std"))
+        # Whether the mean is 0 is decided on exact cents: doubles may leave a tiny rest.
+        total = F.sum(F.round(F.col(c) * 100).cast("decimal(28,0)"))
+        aggs.append(F.when(total != 0, F.try_divide(F.stddev_pop(c), F.avg(c))).alias(f"{flow}_rel_std"))
     return lagged.groupBy("user_id").agg(*aggs)
 
 

@@ -51,6 +51,6 @@ def ingest_transactions(spark: SparkSession, source: str, out_dir: str,
     # a small file into every month's folder.
     write_table(good.hint("rebalance", "month_year"), f"{out_dir}/transactions",
                 partition_by=("month_year",))
-    write_table(bad.coalesce(1), f"{out_dir}/quarantine")
+    write_table(bad, f"{out_dir}/quarantine")
     table = spark.read.parquet(f"{out_dir}/transactions").select(*INGEST_COLUMNS)
     return {"transactions": table, "quarantine": spark.read.parquet(f"{out_dir}/quarantine")}

@@ -73,10 +73,22 @@ class MissingColumnsError(ValueError):
     """A table lacks columns a job needs."""
 
 
-def _typed(col: Column, sql_type: str, source_type: str) -> Column:
+def _readable(col: Column, typed: Column, name: str, sql_type: str) -> Column:
+    """``typed``, or an error that names the column and the text that is no such value."""
+    message = F.concat(F.lit(f"column {name}: not a value of type {sql_type}: "), col)
+    return F.when(typed.isNull() & (F.trim(col) != ""), F.raise_error(message).cast(sql_type)).otherwise(typed)
+
+
+def _typed(name: str, sql_type: str, source_type: str) -> Column:
+    col = F.col(f"`{name}`")
     # Integers written as "3.0" by a float-typed export cast through double.
     if sql_type in ("int", "bigint") and source_type == "string":
-        return F.coalesce(col.try_cast(sql_type), col.try_cast("double").try_cast(sql_type))
+        number = col.try_cast("double")
+        whole = F.when(number == F.floor(number), number.try_cast(sql_type))
+        return _readable(col, F.coalesce(col.try_cast(sql_type), whole), name, sql_type)
+    if source_type == "string" and sql_type != "string":
+        typed = _readable(col, col.try_cast(sql_type), name, sql_type)
+        return F.nanvl(typed, F.lit(None).cast(sql_type)) if sql_type in ("double", "float") else typed
     typed = col.try_cast(sql_type) if source_type == "string" else col.cast(sql_type)
     if sql_type in ("double", "float"):
         # A NaN is a missing value, as null is.
@@ -100,7 +112,7 @@ def bind_columns(df: DataFrame, columns: Mapping[str, str],
     out = []
     for name, sql_type in columns.items():
         if name in present:
-            out.append(_typed(F.col(f"`{name}`"), sql_type, present[name]).alias(name))
+            out.append(_typed(name, sql_type, present[name]).alias(name))
         else:
             out.append(F.lit(None).cast(sql_type).alias(name))
     return df.select(*out)

@@ -17,13 +17,7 @@ def numpy_quantile(values, q):
     return float(np.quantile(np.asarray(values, dtype=float), q, method="linear"))
 
 
-@pytest.fixture()
-def narrow_band(monkeypatch):
-    """Forces the approximate band path even for small groups."""
-    monkeypatch.setattr(stats, "SMALL_GROUP", 0)
-
-
-def test_band_quantiles_match_numpy(spark, narrow_band):
+def test_band_quantiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     rows = []
     # A hot group with many repeated values, a skewed group, and a tiny group.
