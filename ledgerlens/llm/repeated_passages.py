@@ -179,8 +179,10 @@ def order_bucket(table: pa.Table) -> pa.Table:
     answers = np.zeros(len(order), np.uint8)
     answers[order] = places[order] > earliest
     holders = np.flatnonzero(answers == NEW)
-    _, group, sizes = np.unique(digits[holders], return_inverse=True, return_counts=True)
-    answers[holders[sizes[group] > 1]] = MIXED
+    holders = holders[np.lexsort((places[holders], digits[holders]))]
+    _, starts, group = np.unique(digits[holders], return_index=True, return_inverse=True)
+    lowest, highest = places[holders[starts]], places[holders[np.append(starts[1:], len(holders)) - 1]]
+    answers[holders[(lowest < highest)[group]]] = MIXED  # held by several documents
     edges = np.cumsum([0, *(len(r["digests"]) // 8 for r in rows)]).tolist()
     return as_table([(r["step"], r["bucket"], r["block"], answers[a:b].tobytes())
                      for r, a, b in zip(rows, edges, edges[1:])], arrow_schema(ANSWERS))
