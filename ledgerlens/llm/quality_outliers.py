@@ -26,6 +26,7 @@ MAX_REPEATED_PERCENT = 30
 
 SHARE = 0.75  # of a group's rows that estimate its centre and covariance
 STEPS = 3
+BROADCAST_GROUPS = 50_000  # of about 200 bytes
 # The inner SHARE of a normal distribution in four dimensions is this much too narrow.
 CONSISTENCY = 1.487
 # Smallest standard deviation of each feature: differences below a few of these never count.
@@ -110,6 +111,15 @@ def estimate(rows: DataFrame, scale: float) -> DataFrame:
     return out.drop(*[f"c_{a}_{b}" for a, b in pairs])
 
 
+def of_groups(groups: DataFrame) -> DataFrame:
+    """One row a group, computed once; sent to all executors if the groups are few.
+
+    Then rows need no shuffle to meet their group, however many it has.
+    """
+    groups = groups.checkpoint()
+    return F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups
+
+
 def distances(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """Adds ``distance``, the squared Mahalanobis distance to the centre of the group."""
     out, names, total = rows.join(groups, list(GROUP)), list(FEATURES), F.lit(0.0)
@@ -130,15 +140,16 @@ def outlier_distances(rows: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(rows.sparkSession)
     names = list(FEATURES)
-    groups = rows.groupBy(*GROUP).agg(
+    groups = of_groups(rows.groupBy(*GROUP).agg(
         *[F.percentile_approx(a, 0.5).alias(f"m_{a}") for a in names],
         *[F.lit(FEATURES[a] if a == b else 0.0).alias(f"l_{a}_{b}")
-          for i, a in enumerate(names) for b in names[:i + 1]])
+          for i, a in enumerate(names) for b in names[:i + 1]]))
     for _ in range(STEPS):
         near = distances(rows, groups)
-        limits = near.groupBy(*GROUP).agg(F.percentile_approx("distance", SHARE).alias("_limit"))
+        limits = of_groups(near.groupBy(*GROUP).agg(
+            F.percentile_approx("distance", SHARE).alias("_limit")))
         inner = near.join(limits, list(GROUP)).where("distance <= _limit")
-        groups = estimate(inner, CONSISTENCY).checkpoint()
+        groups = of_groups(estimate(inner, CONSISTENCY))
     return distances(rows, groups)
 
 
