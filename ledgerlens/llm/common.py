@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import run_folder
+
 # Bytes of text that a Python worker handles at once.
 SLICE_BYTES = 2_000_000
 
@@ -22,6 +24,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def write_once(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a table in the shared folder, so that they are computed once."""
+    folder = run_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, a null text as the empty one."""
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import ensure_checkpoint_dir
+from ledgerlens.llm.common import write_once
 
 
 def nearer(links: DataFrame) -> DataFrame:
@@ -19,17 +19,25 @@ def nearer(links: DataFrame) -> DataFrame:
             .union(lowest.select("a", F.col("_min").alias("b"))).distinct())
 
 
+def are_stars(links: DataFrame) -> bool:
+    """Whether every node links to one other at most, and to none that links on."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("in")))).alias("_end")).select("_end.*")
+    passed = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("in").alias("in")).where("out + in > 1 and out > 0")
+    return passed.isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it reaches.
 
     ``links`` has the columns ``a`` and ``b``; nodes without a link to another
-    node are left out.  Each step is checkpointed; only a count and a checksum
-    of the links reach the driver.
+    node are left out, and the smallest node of a component has no row.  Each
+    step is written to the shared folder; the driver only learns whether all
+    links lead to the smallest node of their component.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    current, last = links.where("a <> b").select("a", "b").distinct().checkpoint(), None
-    while True:
-        state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == last:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        last, current = state, nearer(current).checkpoint()
+    downward = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    current = write_once(downward.distinct(), "component-links")
+    while not are_stars(current):
+        current = write_once(nearer(current), "component-links")
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -8,9 +8,9 @@ one component of a chunk agree: each document is listed once for every
 component left out.  Pairs that meet are confirmed on their full shingle sets.
 
 Documents with equal sets are one node.  Groups of near copies would meet in
-all pairs, so each document is first compared with one of each list: the best
-connected, then others in turn.  Only documents of a list that are in different
-components after that need the rest of their pairs.
+all pairs, so each document is first compared with the best connected one of
+each list.  Only documents of a list that are in different components after that
+need the rest of their pairs.
 """
 
 from __future__ import annotations
@@ -25,9 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import binary_column, id_and_text, read_table, text_slices
+from ledgerlens.llm.common import binary_column, id_and_text, read_table, text_slices, write_once
 from ledgerlens.llm.graph import components
-from ledgerlens.session import run_folder
 
 CHUNKS, CHUNK = 10, 5
 SIZE = CHUNKS * CHUNK
@@ -37,7 +36,6 @@ RADIUS = 2 * CHUNKS - 1
 WORTH = 22
 MIN_PERCENT = 80
 BLOCK = 1000  # documents of a long list that are compared at once
-STARS = 2  # times that lists are compared with one of theirs before all pairs
 
 CACHED_WORDS = 500_000
 SET_HASH = ("set_high", "set_low")
@@ -179,19 +177,12 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
             .mapInArrow(run, pairs.select("a", "b").schema))
 
 
-def write(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` as a table in the shared folder, so that they are computed once."""
-    folder = run_folder(rows.sparkSession, name)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def with_centre(lists: DataFrame) -> DataFrame:
-    """Each document of a list with the one of highest order, if not yet connected."""
-    centres = lists.groupBy("key").agg(F.max_by(
-        F.struct(F.col("doc_id").alias("centre"), F.col("component").alias("of_centre")),
-        F.struct("order", "doc_id")).alias("_top")).select("key", "_top.*")
-    return (lists.join(centres, "key").where("component <> of_centre")
+    """Each document of a list with the one that shares the most lists with others."""
+    weight = lists.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    centres = lists.join(weight, "doc_id").groupBy("key").agg(
+        F.max_by("doc_id", F.struct("weight", "doc_id")).alias("centre"))
+    return (lists.join(centres, "key").where("doc_id <> centre")
             .select(F.least("centre", "doc_id").alias("a"), F.greatest("centre", "doc_id").alias("b"))
             .distinct())
 
@@ -303,14 +294,14 @@ def same_group(last: pa.RecordBatch, batch: pa.RecordBatch) -> bool:
     return all(last.column(name)[-1] == batch.column(name)[0] for name in ("key", "low", "high"))
 
 
-def still_open(lists: DataFrame, found: DataFrame, step: int) -> DataFrame:
-    """Lists whose documents are in several components, in a new order."""
+def still_open(lists: DataFrame, found: DataFrame) -> DataFrame:
+    """Lists whose documents are in several components."""
     placed = (lists.select("key", "place", "doc_id")
               .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     several = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low < high").select("key"))
-    return placed.join(several, "key").withColumn("order", F.xxhash64("doc_id", F.lit(step)))
+    return placed.join(several, "key")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5) -> DataFrame:
@@ -322,31 +313,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 5) -> DataFrame:
     among them, are linked with nothing.  Rows that share a ``doc_id`` are in one
     component.
     """
-    described = write(describe(docs, shingle), "signatures")
-    nodes = write(described.where("n_shingles > 0").groupBy(*SET_HASH).agg(
+    described = write_once(describe(docs, shingle), "signatures")
+    nodes = write_once(described.where("n_shingles > 0").groupBy(*SET_HASH).agg(
         F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature")), "nodes")
 
     keys = listed(nodes)
     often = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    lists = write(keys.join(often, "key"), "lists")
-    texts = write(id_and_text(docs).join(lists.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
-    weight = lists.groupBy("doc_id").agg(F.sum("size").alias("order"))
-    open_lists = write(lists.select("key", "place", "doc_id", F.col("doc_id").alias("component"))
-                       .join(weight, "doc_id"), "open-lists")
-
-    tested = links = None
-    for step in range(STARS + 1):
-        if step < STARS:
-            pairs = near_signatures(with_centre(open_lists), nodes)
-        else:
-            pairs = all_pairs(open_lists, nodes, packed_sets(texts, shingle)).join(tested, ["a", "b"], "left_anti")
-        pairs = write(pairs, "pairs")
-        new = write(confirmed(pairs, texts, shingle), "links")
-        tested = pairs if tested is None else tested.union(pairs)
-        links = new if links is None else links.union(new)
-        final = components(links)
-        if step < STARS:
-            open_lists = write(still_open(lists, final, step), "open-lists")
+    lists = write_once(keys.join(often, "key"), "lists")
+    texts = write_once(id_and_text(docs).join(lists.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+
+    met = write_once(near_signatures(with_centre(lists), nodes), "pairs")
+    found = components(confirmed(met, texts, shingle))
+    open_lists = write_once(still_open(lists, found), "open-lists")
+    rest = write_once(all_pairs(open_lists, nodes, packed_sets(texts, shingle))
+                      .join(met, ["a", "b"], "left_anti"), "pairs")
+    final = components(confirmed(rest, texts, shingle).union(found))
 
     placed_nodes = (nodes.select(*SET_HASH, "doc_id")
                     .join(final.withColumnRenamed("node", "doc_id"), "doc_id", "left")
