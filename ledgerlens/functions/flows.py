@@ -74,17 +74,37 @@ def month_label_compact(month: Column) -> Column:
 def cents(amount: Column | None = None) -> Column:
     """The amount as an exact whole number of cents (bigint).
 
-    Sums of cents are exact integer sums; Spark sums ``decimal(18,2)``
-    values as ``decimal(28,2)``, which needs arbitrary-precision arithmetic
-    per row.  With ANSI mode a sum beyond 9.2e16 currency units raises
-    instead of wrapping.
+    Spark sums ``decimal(18,2)`` values as ``decimal(28,2)``, which needs
+    arbitrary-precision arithmetic per row; :func:`sum_cents` does not.
     """
     amount = F.col(AMOUNT) if amount is None else amount
     return (amount * F.lit(100)).cast("bigint")
 
 
+# Amounts are summed in two parts, split at this bit, so that neither sum can
+# overflow for any amount below 8.8e12 rows and a total of 9.6e22.
+LOW_BITS = 20
+
+
+def _sums_of_parts(cents_col: Column) -> tuple[Column, Column]:
+    return (F.sum(F.shiftright(cents_col, LOW_BITS)),
+            F.sum(cents_col.bitwiseAND(F.lit((1 << LOW_BITS) - 1))))
+
+
+def sum_cents(cents_col: Column) -> Column:
+    """Exact sum of cents, as ``decimal(28,0)``; nothing to sum gives null."""
+    high, low = _sums_of_parts(cents_col)
+    return (high.cast("decimal(20,0)") * F.lit(1 << LOW_BITS) + low).cast("decimal(28,0)")
+
+
+def sum_cents_rounded(cents_col: Column) -> Column:
+    """Sum of cents as a double: exact up to 2^53, then rounded; independent of row order."""
+    high, low = _sums_of_parts(cents_col)
+    return high.cast("double") * F.lit(float(1 << LOW_BITS)) + low.cast("double")
+
+
 def cents_to_double(col: Column | str) -> Column:
-    """A sum of cents as a double amount, rounded once, as a decimal sum would be."""
+    """A sum of cents as a double amount."""
     col = F.col(col) if isinstance(col, str) else col
     return col.cast("double") / F.lit(100.0)
 
@@ -101,4 +121,4 @@ def out_cents_expr(direction: Column) -> Column:
 
 def cents_sum_as_double(col: Column) -> Column:
     """Exact sum of cents as an amount; nothing to sum gives 0."""
-    return F.coalesce(cents_to_double(F.sum(col)), F.lit(0.0))
+    return F.coalesce(cents_to_double(sum_cents(col)), F.lit(0.0))

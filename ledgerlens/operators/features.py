@@ -31,7 +31,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.flows import cents, cents_to_double, month_start, type_index_expr
+from ledgerlens.functions.flows import (cents, cents_to_double, month_start, sum_cents_rounded,
+                                         type_index_expr)
 from ledgerlens.operators.flows import flow_sum_exprs
 from ledgerlens.sources.vocab import Vocabulary
 
@@ -84,13 +85,13 @@ def activity_agg_exprs(vocab: Vocabulary, outside_sets: bool = True) -> list[Col
     exprs: list[Column] = []
     for i in range(1, len(vocab.types) + 1):
         exprs.append(F.count_if(tpos == i).alias(f"_tc{i}"))
-        exprs.append(F.sum(F.when(tpos == i, amount)).alias(f"_ts{i}"))
+        exprs.append(sum_cents_rounded(F.when(tpos == i, amount)).alias(f"_ts{i}"))
     for j in range(1, len(vocab.mcc_groups) + 2):
         exprs.append(F.count_if(mpos == j).alias(f"_mc{j}"))
-        exprs.append(F.sum(F.when(mpos == j, amount)).alias(f"_ms{j}"))
+        exprs.append(sum_cents_rounded(F.when(mpos == j, amount)).alias(f"_ms{j}"))
     exprs += [
-        F.sum(F.when(F.col("transaction_type").isNotNull(), amount)).alias("_type_total"),
-        F.sum(amount).alias("_mcc_total"),
+        sum_cents_rounded(F.when(F.col("transaction_type").isNotNull(), amount)).alias("_type_total"),
+        sum_cents_rounded(amount).alias("_mcc_total"),
     ]
     if outside_sets:
         exprs += [
@@ -118,7 +119,7 @@ def outside_vocabulary_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _share(count: Column, total_sum: Column, denominator: Column) -> Column:
-    zero = F.lit(0).cast("bigint")
+    zero = F.lit(0.0)
     return (F.when(count == 0, F.lit(0.0))
             .otherwise(F.try_divide(cents_to_double(F.coalesce(total_sum, zero)),
                                     cents_to_double(F.coalesce(denominator, zero)))))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.flows import (
     cents_sum_as_double, cents_to_double, direction_expr, in_cents_expr, in_flow_expr,
-    month_label_compact, month_label_dash, month_start, out_cents_expr, out_flow_expr,
+    month_label_compact, month_label_dash, month_start, out_cents_expr, out_flow_expr, sum_cents,
 )
 from ledgerlens.sources.vocab import Vocabulary
 
@@ -131,8 +131,8 @@ def flow_sum_exprs(vocab: Vocabulary) -> list:
     """Aggregate expressions for the exact flow sums in cents (``in_cents``, ``out_cents``)."""
     direction = direction_expr(vocab)
     return [
-        F.sum(in_cents_expr(direction)).alias("in_cents"),
-        F.sum(out_cents_expr(direction)).alias("out_cents"),
+        sum_cents(in_cents_expr(direction)).alias("in_cents"),
+        sum_cents(out_cents_expr(direction)).alias("out_cents"),
     ]
 
 

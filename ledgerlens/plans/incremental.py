@@ -227,10 +227,11 @@ def upsert_month(spark: SparkSession, rows: DataFrame, month: dt.date, store: st
                  log: list[dict] | None = None) -> dict:
     """Upserts one month's rows; ``log`` is the store's log as last read, extended in place."""
     log = versions.read_log(spark, store) if log is None else log
-    merged = rows
+    merged = rows.withColumn("_new", F.lit(True))
     if log:
-        merged = spark.read.parquet(log[-1]["table"]).unionByName(rows)
-    latest_row = F.max_by(F.struct(*SERVING_TABLE_COLUMNS[1:]), F.col("scored_month"))
+        merged = merged.unionByName(spark.read.parquet(log[-1]["table"]).withColumn("_new", F.lit(False)))
+    # When a month is scored again, its new rows replace the old ones.
+    latest_row = F.max_by(F.struct(*SERVING_TABLE_COLUMNS[1:]), F.struct("scored_month", "_new"))
     table = (merged.groupBy("user_id").agg(latest_row.alias("_r"))
              .select("user_id", *[F.col("_r")[c].alias(c) for c in SERVING_TABLE_COLUMNS[1:]]))
     path = versions.write_version(table, store, "table")

@@ -7,7 +7,6 @@ executors, so a lost executor never takes written state with it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,44 +76,26 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{base}/ledgerlens-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_os_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _on_file_system(spark: SparkSession, path: str):
+    """``path`` and its file system, resolved as Spark's own readers and writers do."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path``; empty when it does not exist."""
-    if is_local_path(path):
-        local = local_os_path(path)
-        return sorted(os.listdir(local)) if os.path.isdir(local) else []
-    hpath, fs = _hadoop_fs(spark, path)
-    if not fs.exists(hpath):
+    folder, fs = _on_file_system(spark, path)
+    if not fs.exists(folder):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath))
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder))
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Creates an empty file at ``path``."""
-    if is_local_path(path):
-        with open(local_os_path(path), "w", encoding="utf-8"):
-            pass
-        return
-    hpath, fs = _hadoop_fs(spark, path)
-    fs.create(hpath, True).close()
+    file, fs = _on_file_system(spark, path)
+    fs.create(file, True).close()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system (local or Hadoop)."""
-    if is_local_path(path):
-        return os.path.exists(local_os_path(path))
-    hpath, fs = _hadoop_fs(spark, path)
-    return bool(fs.exists(hpath))
+    file, fs = _on_file_system(spark, path)
+    return bool(fs.exists(file))

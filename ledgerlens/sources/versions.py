@@ -14,15 +14,19 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+
+from ledgerlens.session import path_exists
 
 
 def read_log(spark: SparkSession, root: str) -> list[dict]:
-    """Committed entries in commit order; empty when nothing is committed yet."""
-    try:
-        rows = spark.read.json(f"{root}/_log").collect()
-    except AnalysisException:
+    """Committed entries in commit order; empty when nothing is committed yet.
+
+    A log that exists but cannot be read raises, so a damaged store never
+    looks like a new one.
+    """
+    if not path_exists(spark, f"{root}/_log"):
         return []
+    rows = spark.read.schema("entry string").option("mode", "FAILFAST").json(f"{root}/_log").collect()
     entries = [json.loads(r["entry"]) for r in rows if r["entry"]]
     return sorted(entries, key=lambda e: e["seq"])
 

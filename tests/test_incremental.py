@@ -92,3 +92,12 @@ def test_upsert_keeps_latest_month_and_is_idempotent(spark, sf0001, scratch):
     incremental.upsert_month(spark, scored.withColumnRenamed("month_year", "scored_month")
                              .select(*incremental.SERVING_TABLE_COLUMNS), months[2], store)
     assert rows_of(incremental.read_serving_table(spark, store)) == table
+
+
+def test_scoring_a_month_again_replaces_its_rows(spark, scratch):
+    month = dt.date(2016, 7, 1)
+    columns = incremental.SERVING_TABLE_COLUMNS
+    for estimate in (9.0, 1.0, 5.0):
+        rows = spark.createDataFrame([(1, month, False, *[estimate] * (len(columns) - 3))], columns)
+        incremental.upsert_month(spark, rows, month, f"{scratch}/again")
+        assert incremental.read_serving_table(spark, f"{scratch}/again").first()[-1] == estimate
