@@ -1,9 +1,10 @@
 """License scans by a positional index of rare words.
 
 Every license notice is a template: a sequence of words, some phrases of which
-must stand exactly.  The words of all templates are counted over the corpus,
-and each template is looked up by the two of its words that the fewest
-documents hold, so that common words such as "by" or "mit" start no search.  An
+must stand exactly.  The words of these phrases are counted over the corpus,
+and each template is looked up by the two of them that the fewest documents
+hold, so that common words such as "by" or "mit" start no search.  Every notice
+holds all words of its phrases, so none is missed, however rare the others are.  An
 occurrence of such a word, less its place in the template, is a place where the
 notice would begin; there all words are compared by relative position.
 """
@@ -37,21 +38,22 @@ NOTICES = (
 )
 TEMPLATES = tuple((tuple(p.split()), (p,), label, True) for p, label in NAMES.items()) + tuple(
     (tuple(text.split()), phrases, label, False) for text, phrases, label in NOTICES)
-LOOKED_UP = 2  # rare words of each template
+LOOKED_UP = 2  # rare words of each template's exact phrases
 MIN_AGREEMENT = 0.7  # of a template's words at their places
 MATCH = "array<struct<label:string,named:boolean,start:bigint,agreement:double>>"
 
 
 def rare_words(split: DataFrame) -> dict[tuple[str, ...], list[str]]:
-    """The words of each template that the fewest documents hold.
+    """The words of each template's exact phrases that the fewest documents hold.
 
-    Brings one count for each word of the templates to the driver, a fixed number.
+    Brings one count for each word of the phrases to the driver, a fixed number.
     """
-    known = sorted({word for words, *_ in TEMPLATES for word in words})
+    exact = {words: sorted(set(" ".join(phrases).split())) for words, phrases, *_ in TEMPLATES}
+    known = sorted({word for own in exact.values() for word in own})
     held = F.array_distinct(F.filter("words", lambda w: w.isin(known)))
     counts = dict(split.select(F.explode(held).alias("word")).groupBy("word").count().collect())
-    return {words: sorted(dict.fromkeys(words), key=lambda w: (counts.get(w, 0), w))[:LOOKED_UP]
-            for words, *_ in TEMPLATES}
+    return {words: sorted(own, key=lambda w: (counts.get(w, 0), w))[:LOOKED_UP]
+            for words, own in exact.items()}
 
 
 def match_template(template: tuple, anchors: list[str], words: Column, hits: Column) -> Column:

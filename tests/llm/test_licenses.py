@@ -30,3 +30,10 @@ def test_exact_terms(documents):
     assert labels[5] == {"apache": 1.0, "apache-2.0": 1.0}
     assert labels[11]["gpl-3.0"] == 8 / 9  # one word differs
     assert licenses.scan_licenses(documents([])).count() == 0
+
+
+def test_notices_without_their_rarest_words(documents):
+    rows = [(1, "See the GNU General Public License, version 3."), (2, "See the Apache License, Version 2.0.")]
+    labels = {r.doc_id: {m.label: m.agreement for m in r.matches}
+              for r in licenses.scan_licenses(documents(rows)).collect()}
+    assert labels == {1: {"gpl": 1.0, "gpl-3.0": 7 / 9}, 2: {"apache": 1.0, "apache-2.0": 6 / 8}}
