@@ -1,12 +1,12 @@
 """Finds passages of benchmark items in documents.
 
 A document is compared with an item in windows as long as the item.  A window
-that is similar enough shares a run of five words with the item, so windows
-begin only where such runs put the item's first word.  Each window gets a
-SimHash fingerprint.  Fingerprints are cut into blocks; the items' blocks are
-listed with every value that differs in up to two bits, so an equality join on
-blocks finds every pair of fingerprints within the radius.  The exact
-similarity, with each run of words weighted by how often it occurs, decides.
+that is similar enough shares most runs of five words with the item, and these
+put the item's first word at or around the window's start; only such windows are
+tried.  Each gets a SimHash fingerprint.  Fingerprints are cut into blocks; the
+items' blocks are listed with every value that differs in up to two bits, so an
+equality join on blocks finds every pair of fingerprints within the radius.  The
+exact similarity, with each run of words weighted by how often it occurs, decides.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import plain_words, read_table
+from ledgerlens.llm.common import let, plain_words, read_table
 
 SHINGLE = 5  # words
 MIN_SIMILARITY = 0.8
@@ -73,6 +73,35 @@ def similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def window_starts(hits: Column, n_runs: Column, last: Column) -> Column:
+    """Where the windows begin that can be similar enough to an item of ``n_runs`` runs.
+
+    ``hits`` are the document's runs that items of this length hold: ``place``, and
+    ``start``, where the run puts the item's first word.  A window needs
+    ``MIN_SIMILARITY`` of the item's runs.  One that begins before all starts of its
+    runs can move right, and one that begins after them left, and lose none of them;
+    so the best window begins at a start or between two.  Only windows that the
+    document's end cuts, after its ``last`` run, can be better further right.
+    """
+    needed = F.greatest(F.floor(n_runs * MIN_SIMILARITY), F.lit(1)).cast("int")
+    places = F.array_sort(F.array_distinct(F.transform(hits, lambda h: h["place"])))
+
+    def full_enough(at: Column) -> Column:
+        groups = F.filter(F.transform(at, lambda first, i: F.struct(
+            (F.get(at, i + needed - 1) - n_runs + 1).alias("low"), first.alias("high"))),
+            lambda g: g["low"] <= g["high"])
+        return F.array_distinct(F.flatten(F.transform(
+            groups, lambda g: F.sequence(F.greatest(g["low"], F.lit(0)), g["high"]))))
+
+    def between(start: Column) -> Column:
+        inside = lambda h: (h["place"] >= start) & (h["place"] < start + n_runs)
+        return (F.exists(hits, lambda h: inside(h) & (h["start"] <= start))
+                & ((start == 0) | (start + n_runs - 1 > last)
+                   | F.exists(hits, lambda h: inside(h) & (h["start"] >= start))))
+
+    return F.filter(let(places, full_enough), between)
+
+
 def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold a passage like an item: ``doc_id``, ``item_id``,
     ``first_word`` (of the most similar window, from 0) and ``similarity``.
@@ -89,10 +118,15 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
         runs = F.broadcast(runs)
 
     words = plain_words(docs)
-    starts = (words.select("doc_id", F.posexplode(shingles(F.col("words"))).alias("place", "run"))
+    starts = (words.select("doc_id", (F.size("words") - SHINGLE).alias("last"),
+                           F.posexplode(shingles(F.col("words"))).alias("place", "run"))
               .join(runs, "run")
-              .select("doc_id", "n_words", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"))
-              .distinct().groupBy("doc_id").agg(F.collect_list(F.struct("n_words", "start")).alias("starts")))
+              .groupBy("doc_id", "n_words")
+              .agg(F.collect_list(F.struct("place", (F.col("place") - F.col("at")).alias("start"))).alias("hits"),
+                   F.min("last").alias("last"))
+              .select("doc_id", "n_words", F.explode(
+                  window_starts(F.col("hits"), F.col("n_words") - (SHINGLE - 1), F.col("last"))).alias("start"))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("n_words", "start")).alias("starts")))
     windows = (words.join(starts, "doc_id")
                .select("doc_id", "words", F.explode("starts").alias("window"))
                .select("doc_id", "window.*", shingles(F.slice("words", F.col("window.start") + 1,

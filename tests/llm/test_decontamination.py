@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from ledgerlens.llm import decontamination as d
 
@@ -31,6 +32,32 @@ def test_finds_whole_and_changed_passages(spark, documents):
     assert d.find_passages(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def best_of_all_windows(text, item):
+    runs = lambda part: Counter(tuple(part[i:i + d.SHINGLE]) for i in range(len(part) - d.SHINGLE + 1))
+    own, best = runs(item), 0
+    for start in range(len(text) - d.SHINGLE + 1):
+        found = runs(text[start:start + len(item)])
+        best = max(best, (own & found).total() / (own | found).total())
+    return best
+
+
+def test_best_window_of_all(spark, documents):
+    items, rows = {}, {}
+    for i, (n, ends, inserted) in enumerate([(59, 1, 2), (120, 3, 6), (80, 0, 3), (80, 2, 0), (60, 1, 3), (90, 2, 4)]):
+        items[i] = words(i, n)
+        part = words(60 + i, ends) + items[i][ends:n - ends] + words(70 + i, ends)
+        part[n // 2:n // 2] = words(80 + i, inserted)
+        rows[i] = words(90 + i, 20) * (i != 2) + part + words(100 + i, 20) * (i != 3)
+    items[6] = words(6, 70)
+    rows[6] = items[6][30:] + items[6][:30]  # the halves have changed places
+    expected = {(i, j): best for i in rows for j in items
+                if (best := best_of_all_windows(rows[i], items[j])) >= d.MIN_SIMILARITY}
+    assert {(0, 0), (1, 1), (6, 6)} <= set(expected)
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in items.items()], "item_id bigint, text string")
+    found = d.find_passages(documents([(i, " ".join(x)) for i, x in rows.items()]), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == expected
+
+
 def test_blocks_find_all_fingerprints_in_the_radius():
     chance = random.Random(5)
     masks = set(d.near_values())
