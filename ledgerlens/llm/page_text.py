@@ -28,9 +28,12 @@ STEPS = 250
 RATE = 2.0
 PENALTY = 1e-6
 
-# Comments, elements whose content is no text, tags, and anything else in angle brackets.
+# Comments, svg tags that close themselves, elements whose content is no text, tags, and
+# anything else in angle brackets.  A slash that ends an unquoted value closes nothing.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)"""
+    r"""<!--.*?(?:-->|\Z)"""
+    r"""|<svg(?=[\s/])(?:\s++|/(?!>)|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)|[^\s/>=]++)*+/>"""
+    r"""|<(script|style|noscript|template|svg|textarea|select|title)\b[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)"""
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)|<[/!?a-z][^>]*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)

@@ -38,6 +38,12 @@ def test_blocks_without_the_rest(model):
     assert p.main_texts([page], *model) == ["A head\nOne & two, three\nfour <tag> é!\nfive\nsix"]
 
 
+def test_svg_tags_that_close_themselves():
+    page = """<p>a<svg viewBox="0 0 1 1"/>b<svg/>c<SVG aria-label='x > y' width=1 />d
+        <svg width=1/>no</svg>e<svg><svg/>no</svg>f<svg class="open">no"""
+    assert [text for _, text in p.Page(page).blocks] == ["abcd ef"]
+
+
 def test_odd_pages(spark, model):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<article>cut <b>off <a hre"), (3, "u", "<" * 5000),
             (4, "u", "<article>" + "<p>long text</p>" * 20000), (5, "u", "<!-- open <article>x")]
