@@ -1,15 +1,14 @@
 """Removes passages that an earlier document already holds.
 
-A passage counts from ``LENGTH`` bytes on.  Suffixes are ordered only as far as
-that length, by radix passes from the most significant digit: windows that
-agree in every digit are the repeated ones, and those alone in their group drop
-out after the first pass.
+A passage counts from ``LENGTH`` bytes on.  Windows of that length are compared
+by hashes, not ordered by their bytes: those that agree in a 32-bit digit and in
+a 64-bit digest of their bytes count as repeated.
 
-The first digit of a window is the smallest hash of its 16-byte strings.
+The digit of a window is the smallest hash of its 16-byte strings.
 Neighbouring windows mostly share it, so a run of them is one entry: the digit
 and a digest of the bytes the run spans.  Runs whose bytes an earlier document
 holds are repeated as a whole.  Only where runs share the digit but not the
-bytes, at the edges of a passage, a second pass orders the single windows.
+bytes, at the edges of a passage, a second pass compares the single windows.
 Documents are dealt into blocks, every block sends each different entry once,
 and so even a passage of all documents meets as one entry for each block.
 """
