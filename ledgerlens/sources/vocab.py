@@ -23,6 +23,7 @@ MCC_DIMENSION_SQL = "SELECT DISTINCT mcc_group, explanation FROM mcc_groups"
 # A vocabulary becomes one array element per entry in every feature row, so
 # it must stay small; this bounds what is collected to the driver.
 MAX_VOCABULARY = 5000
+MAX_CONFLICTS = 20  # conflicting keys that an error names
 
 
 class VocabularyError(ValueError):
@@ -63,18 +64,25 @@ def _mcc_rows(groups: DataFrame) -> list:
     return sorted(rows, key=lambda r: r["mcc_group"])
 
 
+def _reject_repeats(rows: DataFrame, keys: list[str], what: str) -> None:
+    """Fails if distinct ``rows`` hold a key more than once; names the first ones."""
+    conflicts = [f"{key} {r[key]}" for key in keys for r in
+                 rows.groupBy(key).count().where(F.col("count") > 1).orderBy(key).limit(MAX_CONFLICTS).collect()]
+    if conflicts:
+        raise VocabularyError(f"conflicting {what}: " + ", ".join(conflicts))
+
+
 def type_dimension(types: DataFrame) -> DataFrame:
     """Distinct (type_id, type, direction) rows in type_id order; conflicting repeats fail.
 
     Rows repeated unchanged collapse to one.  A type with two directions or
     two ids, or an id given to two types, raises :class:`VocabularyError`.
-    Values are kept exactly as stored.  The dimension is small and bounded
-    by ``MAX_VOCABULARY``, so it is validated after one bounded collect.
+    Values are kept exactly as stored.
     """
-    rows = _type_rows(types)
-    return types.sparkSession.createDataFrame(
-        [(r["type_id"], r["type"], r["direction"]) for r in rows],
-        "type_id int, type string, direction string")
+    rows = types.select("type_id", "type", "direction").where(
+        F.col("type").isNotNull() & F.col("type_id").isNotNull()).distinct()
+    _reject_repeats(rows, ["type", "type_id"], "transaction types")
+    return rows.orderBy("type_id")
 
 
 def mcc_dimension(groups: DataFrame) -> DataFrame:
@@ -83,9 +91,9 @@ def mcc_dimension(groups: DataFrame) -> DataFrame:
     A code listed with two different explanations raises
     :class:`VocabularyError`; unchanged repeats collapse to one.
     """
-    rows = _mcc_rows(groups)
-    return groups.sparkSession.createDataFrame(
-        [(r["mcc_group"], r["explanation"]) for r in rows], "mcc_group int, explanation string")
+    rows = groups.select("mcc_group", "explanation").where(F.col("mcc_group").isNotNull()).distinct()
+    _reject_repeats(rows, ["mcc_group"], "merchant groups")
+    return rows.orderBy("mcc_group")
 
 
 @dataclass(frozen=True)

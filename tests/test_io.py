@@ -63,6 +63,13 @@ def test_conflicting_vocabularies_fail(spark):
     assert mcc_dimension(ok).count() == 2
 
 
+def test_dimensions_of_any_size(spark):
+    many = spark.range(6000).selectExpr("int(id) mcc_group", "'x' explanation")
+    assert mcc_dimension(many.union(many)).count() == 6000
+    types = spark.range(6000).selectExpr("int(id) type_id", "string(id) type", "'In' direction")
+    assert type_dimension(types.union(types)).count() == 6000
+
+
 def test_repeated_type_rows_collapse(spark, odd):
     dim = jobs.type_dimension(spark, odd).collect()
     assert len(dim) == len({r["type"] for r in dim})
