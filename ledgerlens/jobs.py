@@ -17,7 +17,7 @@ from ledgerlens.operators import features as feat
 from ledgerlens.operators import (
     evaluation, flows, history, models, profiling, sampling, scoring, selection, series,
 )
-from ledgerlens.plans import incremental, ingest, panel, report, serving
+from ledgerlens.plans import incremental, ingest, learned, panel, report, serving
 from ledgerlens.session import run_folder
 from ledgerlens.sources import bundle, storage, tables, vocab as vocabulary
 
@@ -564,3 +564,31 @@ def upsert_serving_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.upsert_serving_predictions(
         transactions(spark, data_dir), v, scorer(spark, data_dir),
         incremental.month_range(SERVING_FIRST, SPAN_LAST), run_folder(spark, "serving_store"))
+
+
+# ------------------------------------------------------- learned quantiles
+
+
+def quantile_flow_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of monthly flows, learned before July 2016 and estimated for the months from then on."""
+    return learned.quantile_flow_models(transactions(spark, data_dir), load_vocabulary(spark, data_dir),
+                                        BATCH_MONTH, run_folder(spark, "quantile_models"))
+
+
+def monthly_flow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's flows with bounds for every customer active in July 2016."""
+    return learned.monthly_flow_forecast(transactions(spark, data_dir), load_vocabulary(spark, data_dir),
+                                         BATCH_MONTH, run_folder(spark, "forecast"))
+
+
+def tune_flow_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings of the flow models judged on the two months before July 2016."""
+    return learned.tune_flow_models(
+        transactions(spark, data_dir), load_vocabulary(spark, data_dir),
+        incremental.month_range(dt.date(2016, 5, 1), dt.date(2016, 6, 1)), run_folder(spark, "tuning"))
+
+
+def train_serve_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models trained before July 2016, stored as a bundle, and July scored and evaluated from it."""
+    return learned.train_serve_evaluate(transactions(spark, data_dir), type_table(spark, data_dir),
+                                        mcc_table(spark, data_dir), BATCH_MONTH, run_folder(spark, "trained"))

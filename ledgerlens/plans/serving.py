@@ -173,14 +173,17 @@ def batch_predict(tx: DataFrame, vocab: Vocabulary, scorer: Scorer, month: dt.da
     report tables; a rerun replaces both.  Returns the predictions reread
     with declared types.
     """
-    predictions = score_batch(tx, vocab, scorer, month, history)
+    return publish_predictions(score_batch(tx, vocab, scorer, month, history), out_dir)
+
+
+def publish_predictions(predictions: DataFrame, out_dir: str) -> DataFrame:
+    """Writes ``out_dir/predictions`` and ``out_dir/report``; returns the predictions reread."""
     path = write_table(predictions, f"{out_dir}/predictions")
-    reread = read_table(tx.sparkSession, path, PREDICTION_COLUMNS, table="predictions")
+    reread = read_table(predictions.sparkSession, path, PREDICTION_COLUMNS, table="predictions")
     evaluation_report(reread, f"{out_dir}/report")
     return reread
 
 
-
 def batch_predict_files(spark, transactions_path: str, bundle_path: str, out_dir: str,
                         month: dt.date | None = None, fmt: str | None = None) -> DataFrame:
     """Batch scoring from files: a transaction export, a model bundle, an output folder.
