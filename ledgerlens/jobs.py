@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import (
-    evaluation, flows, history, models, profiling, sampling, scoring, selection, series,
+    drift, evaluation, flows, history, models, periods, profiling, sampling, scoring, selection, series,
 )
 from ledgerlens.plans import incremental, ingest, learned, panel, report, serving
 from ledgerlens.session import run_folder
@@ -592,3 +592,45 @@ def train_serve_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Models trained before July 2016, stored as a bundle, and July scored and evaluated from it."""
     return learned.train_serve_evaluate(transactions(spark, data_dir), type_table(spark, data_dir),
                                         mcc_table(spark, data_dir), BATCH_MONTH, run_folder(spark, "trained"))
+
+
+# ------------------------------------------------------- monitoring and files
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far July 2016 features have moved from those of the months before."""
+    tx, v = transactions(spark, data_dir), load_vocabulary(spark, data_dir)
+    baseline = panel.join_training_panel(tx.where(F.col("transaction_date") < F.lit(BATCH_MONTH)), v)
+    batch = serving.serving_features(tx, v, BATCH_MONTH)
+    return drift.feature_drift(baseline, batch, {
+        name: feat.feature_value(name, v, batch.columns) for name in learned.panel_features(v)})
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feature adds to each customer's July 2016 point estimates."""
+    path = storage.write_table(serving_features(spark, data_dir), run_folder(spark, "explained"))
+    return scoring.explain_point(spark.read.parquet(path), scorer(spark, data_dir), load_vocabulary(spark, data_dir))
+
+
+def vocabulary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types and merchant groups that the vocabularies miss or assign to no flow."""
+    return profiling.vocabulary_gaps(transactions(spark, data_dir), load_vocabulary(spark, data_dir))
+
+
+def as_booked_training_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training panel with features as known at each month's close."""
+    return panel.as_booked_panel(transactions(spark, data_dir), load_vocabulary(spark, data_dir))
+
+
+def backtest_accuracy_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest accuracy with its change from month to month."""
+    return incremental.backtest_accuracy_trend(
+        transactions(spark, data_dir), load_vocabulary(spark, data_dir), scorer(spark, data_dir),
+        incremental.month_range(SPAN_FIRST, SPAN_LAST), run_folder(spark, "accuracy_trend"))
+
+
+def flow_quantiles_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of monthly flows over every period of months, from stored monthly summaries."""
+    monthly = flows.monthly_flow_cents(transactions(spark, data_dir), load_vocabulary(spark, data_dir))
+    store = periods.store_summaries(monthly, run_folder(spark, "month_summaries"))
+    return periods.describe_periods(spark, store, incremental.month_range(SPAN_FIRST, SPAN_LAST))

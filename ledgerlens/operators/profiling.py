@@ -13,7 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.flows import (
+    INFLOW_DIRECTION, OUTFLOW_DIRECTION, cents, cents_sum_as_double, direction_expr, type_index_expr,
+)
 from ledgerlens.functions.stats import exact_quantiles, quantile_columns
+from ledgerlens.sources.vocab import Vocabulary
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -242,3 +246,43 @@ def booking_delay_profile(tx: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
     return basic.join(q, "month_year", "left").select(
         "month_year", "n_rows", "n_late", (F.col("n_late") / F.col("n_rows")).alias("late_share"),
         "p50_delay_days", "p95_delay_days", "max_delay_days")
+
+
+# Transaction types and merchant groups that the vocabularies miss or assign to no flow.
+VOCABULARY_GAPS_SQL = """
+WITH v AS (SELECT DISTINCT type, direction FROM transaction_types), t AS (
+  SELECT b.*, 'type' AS kind, b.transaction_type AS value,
+         CASE WHEN v.type IS NULL THEN 'unknown' ELSE 'no flow' END AS reason
+  FROM bank_transactions b LEFT JOIN v ON b.transaction_type = v.type
+  WHERE b.transaction_type IS NOT NULL AND (v.type IS NULL OR v.direction NOT IN ('In', 'Out'))
+  UNION ALL
+  SELECT b.*, 'mcc_group', CAST(b.mcc_group AS VARCHAR), 'unknown' FROM bank_transactions b
+  WHERE b.mcc_group IS NOT NULL AND b.mcc_group NOT IN (SELECT mcc_group FROM mcc_groups WHERE mcc_group IS NOT NULL)
+)
+SELECT kind, value, reason, COUNT(*) AS n_rows, COUNT(DISTINCT user_id) AS n_users,
+       CAST(COALESCE(SUM(amount_internal_currency), 0) AS DOUBLE) AS amount_sum,
+       MIN(transaction_date) AS first_date, MAX(transaction_date) AS last_date
+FROM t GROUP BY ALL
+"""
+
+
+def vocabulary_gaps(tx: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Types and merchant groups in use that are unknown, or whose direction belongs to no flow.
+
+    One row for each such value, with its rows, customers, money and dates.  Text is
+    compared exactly.
+    """
+    kind, group = F.col("transaction_type"), F.col("mcc_group")
+    known = type_index_expr(vocab).isNotNull()
+    no_flow = ~F.coalesce(direction_expr(vocab), F.lit("")).isin(INFLOW_DIRECTION, OUTFLOW_DIRECTION)
+    type_gap = F.when(kind.isNotNull() & no_flow, F.struct(
+        F.lit("type").alias("kind"), kind.alias("value"),
+        F.when(known, F.lit("no flow")).otherwise(F.lit("unknown")).alias("reason")))
+    group_gap = F.when(group.isNotNull() & ~group.isin(list(vocab.mcc_groups)), F.struct(
+        F.lit("mcc_group").alias("kind"), group.cast("string").alias("value"), F.lit("unknown").alias("reason")))
+    gaps = tx.select("user_id", "transaction_date", cents().alias("_cents"),
+                     F.explode(F.array_compact(F.array(type_gap, group_gap))).alias("gap"))
+    return (gaps.groupBy("gap.kind", "gap.value", "gap.reason")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"),
+                 cents_sum_as_double(F.col("_cents")).alias("amount_sum"),
+                 F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date")))

@@ -157,3 +157,25 @@ def select_model_features(features: DataFrame, scorer: Scorer, vocab: Vocabulary
             items.append(F.struct(F.lit(flow).alias("flow"), F.lit(pos).alias("position"),
                                   F.lit(name).alias("feature"), value.alias("value")))
     return features.select("user_id", F.inline(F.array(*items)))
+
+
+def explain_point(features: DataFrame, scorer: Scorer, vocab: Vocabulary) -> DataFrame:
+    """What each term adds to each customer's point estimates, next to its mean over all customers.
+
+    One row for each customer, flow and position.  A customer's contributions to a
+    flow add up to the point estimate.  ``features`` is read twice, so it should be
+    a stored table.
+    """
+    check_features(features, vocab, scorer)
+    terms = []
+    for flow in FLOWS:
+        for position, (name, weight) in enumerate(zip(scorer.features[flow], scorer.weights[(flow, "point")])):
+            value = (F.lit(1.0) if name == INTERCEPT else
+                     F.coalesce(feature_value(name, vocab, features.columns).cast("double"), F.lit(0.0)))
+            terms.append((flow, position, name, value, F.lit(weight) * value))
+    means = features.agg(*[F.avg(term[-1]).alias(str(i)) for i, term in enumerate(terms)]).first()
+    items = [F.struct(F.lit(flow).alias("flow"), F.lit(position).alias("position"), F.lit(name).alias("feature"),
+                      value.alias("value"), added.alias("contribution"),
+                      F.lit(mean).cast("double").alias("average_contribution"))
+             for (flow, position, name, value, added), mean in zip(terms, means)]
+    return features.select("user_id", F.inline(F.array(*items)))

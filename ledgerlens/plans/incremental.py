@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import evaluation as ev
 from ledgerlens.operators.features import activity_features
-from ledgerlens.functions.flows import cents_to_double
+from ledgerlens.functions.flows import cents_to_double, month_label_dash
 from ledgerlens.operators.flows import flow_totals_from_cents, monthly_flow_cents
 from ledgerlens.operators.scoring import PREDICTION_ESTIMATES, Scorer, estimate_columns
 from ledgerlens.sources import versions
+from ledgerlens.sources.storage import write_table
 from ledgerlens.sources.vocab import Vocabulary
 
 
@@ -112,6 +113,29 @@ def read_backtest(spark: SparkSession, out_dir: str, months: list[dt.date]) -> D
                       "bound_coverage")
 
 
+METRICS = ("rmse", "r2", "mae", "bound_coverage")
+
+
+def accuracy_trend(metrics: DataFrame) -> DataFrame:
+    """Backtest metrics with their change from the calendar month before.
+
+    A change is null where that month has no row, or either value is null.
+    """
+    order = Window.partitionBy("flow", "segment").orderBy("month_year")
+    adjacent = F.lag("month_year").over(order) == F.add_months("month_year", -1)
+    changes = [F.when(adjacent, F.col(m) - F.lag(m).over(order)).alias(f"{m}_change") for m in METRICS]
+    return metrics.select("flow", "segment", "month_year", month_label_dash(F.col("month_year")).alias("month_label"),
+                          "n_scored", *METRICS, *changes)
+
+
+def backtest_accuracy_trend(tx: DataFrame, vocab: Vocabulary, scorer: Scorer, months: list[dt.date],
+                            out_dir: str) -> DataFrame:
+    """Runs the backtest and writes its trend beside the report tables, ``out_dir/report/accuracy_trend``."""
+    trend = accuracy_trend(backtest_monthly_scoring(tx, vocab, scorer, months, f"{out_dir}/backtest"))
+    path = write_table(trend.coalesce(1), f"{out_dir}/report/accuracy_trend")
+    return tx.sparkSession.read.parquet(path)
+
+
 # ------------------------------------------------------ history refresh
 
 

@@ -9,10 +9,12 @@ of the (much smaller) customer-month rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from ledgerlens.functions.flows import cents_to_double, month_start
 from ledgerlens.operators.features import ACTIVITY_COLUMNS, activity_features, flat_features
-from ledgerlens.operators.flows import flow_totals_from_cents
+from ledgerlens.operators.flows import flow_sum_exprs, flow_totals_from_cents, monthly_flow_totals
 from ledgerlens.operators.history import (
     TRAILING_MONTHS, history_from_monthly, with_trailing_history,
 )
@@ -106,3 +108,32 @@ def training_table(tx: DataFrame, vocab: Vocabulary, out_dir: str,
         "history_lookup": spark.read.parquet(f"{out_dir}/history_lookup"),
         "pruned_columns": spark.read.parquet(f"{out_dir}/pruned_columns"),
     }
+
+
+def as_booked_panel(tx: DataFrame, vocab: Vocabulary, months: int = TRAILING_MONTHS) -> DataFrame:
+    """The training panel with features as known when each month closed, and final totals.
+
+    A month closes when the next one begins, in UTC; a row is known from its
+    ``booked_at`` on.  Late rows count in the totals of their own month and in the
+    history of months that close later, but in no feature from before they came in.
+    """
+    booked = month_start(F.to_utc_timestamp("booked_at", F.current_timezone()))
+    rows = tx.withColumn("_booked", booked)
+    in_time = activity_features(rows.where(F.col("_booked") <= month_start()), vocab, monthly=True)
+
+    # Per customer at most one row for each pair of months: the transactions' and the bookings'.
+    parts = (rows.where("user_id is not null and transaction_date is not null and _booked is not null")
+             .groupBy("user_id", month_start().alias("_month"), "_booked").agg(*flow_sum_exprs(vocab)))
+    known = (in_time.select("user_id", "month_year").join(parts, "user_id")
+             .where("_month < month_year and _booked <= month_year")
+             .groupBy("user_id", "month_year", "_month")
+             .agg(F.sum("in_cents").alias("in_cents"), F.sum("out_cents").alias("out_cents")))
+    latest = Window.partitionBy("user_id", "month_year").orderBy(F.desc("_month"))
+    history = (known.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") <= months)
+               .groupBy("user_id", "month_year")
+               .agg(*[(cents_to_double(F.sum(f"{flow}_cents")) / F.count(F.lit(1))).alias(f"prev_monthly_{flow}_flow_avg")
+                      for flow in ("in", "out")]))
+    return (in_time.join(monthly_flow_totals(tx, vocab), ["user_id", "month_year"])
+            .join(history, ["user_id", "month_year"], "left")
+            .withColumn("is_new_customer", F.col("prev_monthly_in_flow_avg").isNull())
+            .select(*PANEL_COLUMNS))

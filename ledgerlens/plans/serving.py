@@ -22,7 +22,7 @@ from ledgerlens.operators.scoring import (
 )
 from ledgerlens.plans.report import evaluation_report
 from ledgerlens.sources.storage import read_table, write_table
-from ledgerlens.sources.tables import PREDICTION_COLUMNS
+from ledgerlens.sources.tables import PREDICTION_COLUMNS, read_export
 from ledgerlens.sources.vocab import Vocabulary
 
 from ledgerlens.operators.features import _ACTIVITY_SQL_TEMPLATE
@@ -103,6 +103,17 @@ JOIN_ACTUALS_SQL = _SCORING_CTE + ", t AS (" + USER_FLOW_TOTALS_SQL.replace(
 SELECT p.*, t.in_flow_sum, t.out_flow_sum FROM p JOIN t USING (user_id)
 """
 
+# What each term adds to the point estimates of July 2016, and its mean over the customers.
+EXPLAIN_POINT_SQL = _SCORING_CTE + """, c AS (
+  SELECT u.user_id, c.flow, c.position, c.feature, c.weight,
+         CASE WHEN c.feature = 'intercept' THEN 1.0 ELSE COALESCE(l.value, 0) END AS value
+  FROM (SELECT user_id FROM s) u CROSS JOIN (SELECT * FROM coef WHERE model = 'point') c
+  LEFT JOIN long l ON l.user_id = u.user_id AND l.name = c.feature)
+SELECT user_id, flow, position, feature, value, weight * value AS contribution,
+       AVG(weight * value) OVER (PARTITION BY flow, position) AS average_contribution
+FROM c
+"""
+
 SERVING_COLUMNS = ["user_id", *ACTIVITY_COLUMNS, "prev_monthly_in_flow_avg",
                    "prev_monthly_out_flow_avg", "is_new_customer"]
 
@@ -176,10 +187,14 @@ def batch_predict(tx: DataFrame, vocab: Vocabulary, scorer: Scorer, month: dt.da
     return publish_predictions(score_batch(tx, vocab, scorer, month, history), out_dir)
 
 
-def publish_predictions(predictions: DataFrame, out_dir: str) -> DataFrame:
-    """Writes ``out_dir/predictions`` and ``out_dir/report``; returns the predictions reread."""
-    path = write_table(predictions, f"{out_dir}/predictions")
-    reread = read_table(predictions.sparkSession, path, PREDICTION_COLUMNS, table="predictions")
+def publish_predictions(predictions: DataFrame, out_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Writes ``out_dir/predictions`` and ``out_dir/report``; returns the predictions reread.
+
+    Customer ids keep the type that they have in ``predictions``.
+    """
+    path = write_table(predictions, f"{out_dir}/predictions", fmt)
+    columns = PREDICTION_COLUMNS | {"user_id": predictions.schema["user_id"].dataType.simpleString()}
+    reread = read_table(predictions.sparkSession, path, columns, fmt, table="predictions")
     evaluation_report(reread, f"{out_dir}/report")
     return reread
 
@@ -199,3 +214,15 @@ def batch_predict_files(spark, transactions_path: str, bundle_path: str, out_dir
     loaded = load_bundle(spark, bundle_path)
     tx = read_transactions(spark, transactions_path, fmt)
     return batch_predict(tx, loaded.vocabulary, loaded.scorer, month, out_dir, loaded.history)
+
+
+def batch_predict_csv(spark, export: str, vocab: Vocabulary, scorer: Scorer, month: dt.date,
+                      out_dir: str) -> DataFrame:
+    """Scores ``month`` from a CSV export whose customer ids are any text.
+
+    Ids are compared and written exactly as they stand in the export.  An empty
+    field is a missing value; no other text is.  A number or date that cannot be
+    read fails, naming its column and text.  The predictions are a CSV file with a
+    header under ``out_dir/predictions``, and the report is made from that file.
+    """
+    return publish_predictions(score_batch(read_export(spark, export), vocab, scorer, month), out_dir, "csv")

@@ -154,6 +154,14 @@ def read_transactions(spark: SparkSession, path: str, fmt: str | None = None,
                         table="transactions")
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV export of the feed whose customer ids are text; only empty fields are missing."""
+    raw = read_any(spark, path, "csv", null_tokens=())
+    filled = raw.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns])
+    return bind_columns(filled, TRANSACTION_COLUMNS | {"user_id": "string"}, REQUIRED_TRANSACTION_COLUMNS,
+                        table="transactions")
+
+
 def read_predictions(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """A saved predictions table, by column name; every prediction column is required."""
     return bind_columns(read_any(spark, path, fmt), PREDICTION_COLUMNS, table="predictions")
