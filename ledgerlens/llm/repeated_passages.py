@@ -8,7 +8,10 @@ The digit of a window is the smallest hash of its 16-byte strings.
 Neighbouring windows mostly share it, so a run of them is one entry: the digit
 and a digest of the bytes the run spans.  Runs whose bytes an earlier document
 holds are repeated as a whole.  Only where runs share the digit but not the
-bytes, at the edges of a passage, a second pass compares the single windows.
+bytes, at the edges of a passage, a second pass compares the single windows.  Runs
+go there as text, which is far smaller than a digest for each window, to the task
+that has their digit.  Where very many runs share a digit, the digests of their
+windows are dealt out instead, so that no task gets them all.
 Documents are dealt into blocks, every block sends each different entry once,
 and so even a passage of all documents meets as one entry for each block.
 """
@@ -29,7 +32,10 @@ GRAM = 16
 BLOCK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20  # of text whose entries are ordered together
 
-NEW, REPEATED, MIXED = 0, 1, 2  # what the documents before say of an entry
+MOST_ALIKE = 20_000  # runs of one digit that go to one task as text
+
+NEW, REPEATED, MIXED, OFTEN = 0, 1, 2, 3  # what the documents before say of an entry
+RUNS, WINDOWS, TEXTS = 1, 2, 3  # kinds of entries
 
 ENTRIES = "step int, bucket int, block int, digits binary, digests binary, counts binary, places binary"
 ANSWERS = "step int, bucket int, block int, answer binary"
@@ -57,6 +63,16 @@ def smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(out[:-rest], out[rest:]) if rest else out
 
 
+def places_in(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` places from each start on."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def words_at(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on; ``data`` ends with at least eight spare bytes."""
+    return np.ndarray((len(data) - 8,), "<u8", data.tobytes(), strides=(1,)).astype(np.uint64)
+
+
 class Entries:
     """Different entries of a block, by bucket and then in order of documents."""
 
@@ -100,7 +116,7 @@ class Block:
         _, self.ranks = np.unique(self.places, return_inverse=True)  # rows of one id are one document
         self.known = np.unique(self.places)
         n = int(self.ends[-1]) if len(texts) else 0
-        self.words = np.ndarray((n + 112,), "<u8", self.data.tobytes(), strides=(1,)).astype(np.uint64)
+        self.words = words_at(self.data)
         self.runs = None
         if n < LENGTH:
             return
@@ -119,24 +135,37 @@ class Block:
             return
         self.starts, self.counts, self.docs = starts, counts, self.ranks[row[starts]]
         digits = grams[lowest[starts].astype(np.int64)]
+        self.bucket = ((digits & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
         self.runs = Entries((digits >> np.uint64(32)).astype(np.uint32),
                             digest(self.words, starts, counts + (LENGTH - 1), 2 * LENGTH - GRAM), self.docs,
                             digits & np.uint64(0xFFFFFFFF), buckets)
 
     def windows(self, answers: np.ndarray) -> tuple[np.ndarray, Entries] | None:
-        """Single windows of the runs with mixed answers."""
-        mixed = np.flatnonzero(answers == MIXED)
+        """Single windows of the runs whose digit very many share."""
+        mixed = np.flatnonzero(answers == OFTEN)
         if not len(mixed):
             return None
         counts = self.counts[mixed]
-        inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        starts = np.repeat(self.starts[mixed], counts) + inside
+        starts = places_in(self.starts[mixed], counts)
         values = digest(self.words, starts, LENGTH, LENGTH)
         second = (mix(self.words[starts] + values) >> np.uint64(32)).astype(np.uint32)
         return starts, Entries(second, values, np.repeat(self.docs[mixed], counts),
                                values >> np.uint64(32), self.buckets)
 
-    def covered(self, first: dict[int, bytes], second: dict[int, bytes]) -> np.ndarray:
+    def mixed_runs(self, answers: np.ndarray) -> np.ndarray:
+        """Runs that are compared as text, by bucket and then in order of documents."""
+        mixed = np.flatnonzero(answers == MIXED)
+        return mixed[np.argsort(self.bucket[mixed], kind="stable")]
+
+    def text_rows(self, block: int, runs: np.ndarray) -> Iterator[tuple]:
+        for own in np.split(runs, np.flatnonzero(np.diff(self.bucket[runs])) + 1):
+            if len(own):
+                held, counts = np.unique(self.docs[own], return_counts=True)
+                text = self.data[places_in(self.starts[own], self.counts[own] + LENGTH - 1)]
+                yield (TEXTS, int(self.bucket[own[0]]), block, self.counts[own].astype(np.uint8).tobytes(),
+                       text.tobytes(), counts.astype(np.uint32).tobytes(), self.known[held].tobytes())
+
+    def covered(self, first: dict[int, bytes], second: dict[int, bytes], third: dict[int, bytes]) -> np.ndarray:
         """Which bytes repeated windows cover."""
         change = np.zeros(int(self.sizes.sum()) + 1, np.int64)
         if self.runs is not None:
@@ -144,8 +173,12 @@ class Block:
             whole = answers == REPEATED
             np.add.at(change, self.starts[whole], 1)
             np.add.at(change, self.starts[whole] + self.counts[whole] + LENGTH - 1, -1)
+            runs = self.mixed_runs(answers)
+            starts = places_in(self.starts[runs], self.counts[runs])
+            found = [starts[np.frombuffer(b"".join(third[b] for b in sorted(third)), np.uint8) == REPEATED]]
             if single := self.windows(answers):
-                starts = single[0][single[1].answers(second) == REPEATED]
+                found.append(single[0][single[1].answers(second) == REPEATED])
+            for starts in found:
                 np.add.at(change, starts, 1)
                 np.add.at(change, starts + LENGTH, -1)
         return np.cumsum(change)[:-1] > 0
@@ -168,21 +201,50 @@ def arrow_schema(text: str) -> pa.Schema:
 def order_bucket(table: pa.Table) -> pa.Table:
     """Answers for all entries of a bucket: whether an earlier document holds the same."""
     rows = table.to_pylist()
-    join = lambda name, kind: np.frombuffer(b"".join(r[name] for r in rows), kind)
-    digits, digests = join("digits", np.uint32), join("digests", np.uint64)
-    places = np.repeat(join("places", np.int64), join("counts", np.uint32))
+    if rows[0]["step"] == TEXTS:
+        return order_texts(rows)
+    digits, digests = joined(rows, "digits", np.uint32), joined(rows, "digests", np.uint64)
+    places = np.repeat(joined(rows, "places", np.int64), joined(rows, "counts", np.uint32))
+    answers = held_before(digests, digits, places)
+    holders = np.flatnonzero(answers == NEW)
+    holders = holders[np.lexsort((places[holders], digits[holders]))]
+    _, starts, group, sizes = np.unique(digits[holders], return_index=True, return_inverse=True, return_counts=True)
+    lowest, highest = places[holders[starts]], places[holders[np.append(starts[1:], len(holders)) - 1]]
+    several = np.where(lowest < highest, np.where(sizes > MOST_ALIKE, OFTEN, MIXED), NEW)
+    answers[holders] = several[group]
+    return answer_table(rows, answers, [len(r["digests"]) // 8 for r in rows])
+
+
+def order_texts(rows: list[dict]) -> pa.Table:
+    """Answers for each window of runs that come as text."""
+    counts = joined(rows, "digits", np.uint8).astype(np.int64)
+    places = np.repeat(np.repeat(joined(rows, "places", np.int64), joined(rows, "counts", np.uint32)), counts)
+    words = words_at(np.frombuffer(b"".join([*(r["digests"] for r in rows), bytes(128)]), np.uint8))
+    sizes = counts + LENGTH - 1
+    starts = places_in(np.cumsum(sizes) - sizes, counts)
+    values = digest(words, starts, LENGTH, LENGTH)
+    second = (mix(words[starts] + values) >> np.uint64(32)).astype(np.uint32)
+    return answer_table(rows, held_before(values, second, places),
+                        [int(np.frombuffer(r["digits"], np.uint8).sum(dtype=np.int64)) for r in rows])
+
+
+def joined(rows: list[dict], name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(r[name] for r in rows), kind)
+
+
+def held_before(digests: np.ndarray, digits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """REPEATED where an equal entry stands at a smaller place, else NEW."""
     order = np.lexsort((places, digits, digests))
     new = np.ones(len(order), bool)
     new[1:] = (digests[order][1:] != digests[order][:-1]) | (digits[order][1:] != digits[order][:-1])
     earliest = places[order][np.flatnonzero(new)][np.cumsum(new) - 1]
     answers = np.zeros(len(order), np.uint8)
     answers[order] = places[order] > earliest
-    holders = np.flatnonzero(answers == NEW)
-    holders = holders[np.lexsort((places[holders], digits[holders]))]
-    _, starts, group = np.unique(digits[holders], return_index=True, return_inverse=True)
-    lowest, highest = places[holders[starts]], places[holders[np.append(starts[1:], len(holders)) - 1]]
-    answers[holders[(lowest < highest)[group]]] = MIXED  # held by several documents
-    edges = np.cumsum([0, *(len(r["digests"]) // 8 for r in rows)]).tolist()
+    return answers
+
+
+def answer_table(rows: list[dict], answers: np.ndarray, sizes: list[int]) -> pa.Table:
+    edges = np.cumsum([0, *sizes]).tolist()
     return as_table([(r["step"], r["bucket"], r["block"], answers[a:b].tobytes())
                      for r, a, b in zip(rows, edges, edges[1:])], arrow_schema(ANSWERS))
 
@@ -205,19 +267,22 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     def runs(table: pa.Table) -> pa.Table:
         block = Block(table, buckets)
         number = table.column("block")[0].as_py()
-        return as_table(list(block.runs.rows(1, number, block.known)) if block.runs else [], schema)
+        return as_table(list(block.runs.rows(RUNS, number, block.known)) if block.runs else [], schema)
 
     def windows(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows or not replies.num_rows:
             return as_table([], schema)
         block = Block(table, buckets)
-        single = block.windows(block.runs.answers(replies_of(replies, 1)))
+        answers = block.runs.answers(replies_of(replies, RUNS))
         number = table.column("block")[0].as_py()
-        return as_table(list(single[1].rows(2, number, block.known)) if single else [], schema)
+        rows = list(block.text_rows(number, block.mixed_runs(answers)))
+        if single := block.windows(answers):
+            rows += single[1].rows(WINDOWS, number, block.known)
+        return as_table(rows, schema)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
         block = Block(table, buckets)
-        gone = block.covered(replies_of(replies, 1), replies_of(replies, 2))
+        gone = block.covered(*(replies_of(replies, step) for step in (RUNS, WINDOWS, TEXTS)))
         counts, kept, start = [], [], 0
         for end in block.ends.tolist():
             own = gone[start:end]
@@ -231,7 +296,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     grouped = texts.groupBy("block")
     first = grouped.applyInArrow(runs, ENTRIES).groupBy("bucket").applyInArrow(order_bucket, ANSWERS)
     second = (grouped.cogroup(first.groupBy("block")).applyInArrow(windows, ENTRIES)
-              .groupBy("bucket").applyInArrow(order_bucket, ANSWERS))
+              .groupBy("step", "bucket").applyInArrow(order_bucket, ANSWERS))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return grouped.cogroup(first.union(second).groupBy("block")).applyInArrow(
         cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

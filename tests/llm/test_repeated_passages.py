@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from ledgerlens.llm import repeated_passages as r
 
 
@@ -24,7 +26,9 @@ def expected(rows):
     return sorted(out)
 
 
-def test_against_all_windows(documents, monkeypatch):
+@pytest.mark.parametrize("alike", [0, 3, 20_000])
+def test_against_all_windows(documents, monkeypatch, alike):
+    monkeypatch.setattr(r, "MOST_ALIKE", alike)  # from all digits spread to none
     monkeypatch.setattr(r, "BLOCK_BYTES", 3000)
     monkeypatch.setattr(r, "BUCKET_BYTES", 9000)
     chance = random.Random(4)
