@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import binary_column, id_and_text, read_table, text_slices, write_once
@@ -304,15 +304,43 @@ def still_open(lists: DataFrame, found: DataFrame) -> DataFrame:
     return placed.join(several, "key")
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``docs`` with a number for each different text of an id, and how many such numbers an id has.
+
+    ``own_id`` keeps the order of the ids: it is the id times that many, and the number.
+    """
+    keyed = docs.withColumn("_text", F.xxhash64(F.coalesce("text", F.lit(""))))
+    different = keyed.select("doc_id", "_text").distinct()
+    most = different.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 1
+    if most == 1:
+        return docs.withColumn("own_id", F.col("doc_id")), 1
+    order = Window.partitionBy("doc_id").orderBy("_text")
+    places = different.select(F.col("doc_id").alias("_id"), F.col("_text").alias("_own"),
+                              (F.col("doc_id") * most + F.row_number().over(order) - 1).alias("own_id"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_own"))
+    return keyed.join(places, same).drop("_text", "_own", "_id"), most
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5) -> DataFrame:
-    """The component of every document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
+    """The component of every row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
     Documents are linked if their sets of runs of ``shingle`` words have a
     similarity of 0.8 or more, and a component is named by its smallest
     ``doc_id``, which is the one kept.  Documents without words, null texts
-    among them, are linked with nothing.  Rows that share a ``doc_id`` are in one
-    component.
+    among them, are linked with nothing.  Different texts that share a ``doc_id``
+    are documents of their own.
     """
+    own, most = numbered(docs)
+    found = text_components(own.select(F.col("own_id").alias("doc_id"), "text"), shingle)
+    if most == 1:
+        return found
+    return (found.withColumns({c: F.floor(F.col(c) / most).cast(docs.schema["doc_id"].dataType)
+                               for c in ("doc_id", "component_id")})
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def text_components(docs: DataFrame, shingle: int) -> DataFrame:
+    """:func:`near_duplicates` for a table in which each ``doc_id`` has one text."""
     described = write_once(describe(docs, shingle), "signatures")
     nodes = write_once(described.where("n_shingles > 0").groupBy(*SET_HASH).agg(
         F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature")), "nodes")
@@ -345,6 +373,13 @@ def duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate component."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each near-duplicate component.
+
+    Each row is judged by its own text: of rows that share a ``doc_id``, one can go
+    and another stay.
+    """
+    own, most = numbered(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
+    found = text_components(own.select(F.col("own_id").alias("doc_id"), "text"), 5)
+    copies = (found.where(F.floor(F.col("doc_id") / most) != F.floor(F.col("component_id") / most))
+              .select(F.col("doc_id").alias("own_id")).distinct())
+    return own.join(copies, "own_id", "left_anti").select("row.*")

@@ -47,3 +47,13 @@ def test_one_of_each_stays(documents):
     kept = n.keep_one_of_each(frame)
     assert kept.columns == frame.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 9, 9]
     assert n.keep_one_of_each(documents([])).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_apart(documents):
+    one, two, near = "a b c d e f", "p q r s t u v w x y z", "p q r s t u v w x y z z"
+    rows = [(2, one), (3, one), (3, two), (4, near), (5, None), (5, "g h"), (None, "i j k"), (None, "i j k l m")]
+    kept = n.keep_one_of_each(documents(rows)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted(
+        [(2, one), (3, two), *rows[4:]], key=str)
+    found = {(r.doc_id, r.component_id, r.kept) for r in n.near_duplicates(documents(rows)).collect()}
+    assert found == {(2, 2, True), (3, 2, False), (3, 3, True), (4, 3, False), (5, 5, True), (None, None, True)}
