@@ -12,16 +12,17 @@ from ledgerlens.llm import token_files
 
 TEXTS = ["One two  two\nthree's", "", None, "É é ́x ΣΑΣ ΑΣ\n", "a<|endoftext|>b c", "x" * 3000,
          "\x1c\x1d a\xa0b\t c", "12345 !!!?? don't",
-         "The END. Été.... a<. b…! <|ENDOFTEXT|> 12.", "<|x THE.", "DON'T'S' $$$ x'S."]
+         "The END. Été.... a<. b…! <|ENDOFTEXT|> 12.", "<|x THE.", "DON'T'S' $$$ x'S.",
+         " \n ", "The quick brown internationalisation " * 40]
 
 
 def test_ids_places_and_checksums(spark, documents, tmp_path):
-    rows = [(10 * i, text) for i, text in enumerate(TEXTS)][::-1] + [(20, "again")]
+    rows = [(10 * i, text) for i, text in enumerate(TEXTS)][::-1] + [(20, "again"), (30, "z"), (30, "a b c d e f g"), (30, "m n")]
     content = token_files.read_tokenizer()
     folder = str(tmp_path / "files")
     token_files.write_token_files(documents(rows), folder, content)
     files = spark.read.parquet(folder)
-    found = token_files.document_starts(token_files.token_checksums(files)).orderBy(
+    found = token_files.document_starts(token_files.token_checksums(files), files).orderBy(
         "doc_id", "start").collect()
     library, start = Tokenizer.from_str(content), 0
     for row, (doc_id, text) in zip(found, sorted(rows, key=lambda r: (r[0], r[1] or "")), strict=True):
@@ -47,4 +48,4 @@ def test_empty_table(spark, documents, tmp_path):
     folder = str(tmp_path / "files")
     token_files.write_token_files(documents([]), folder, token_files.read_tokenizer())
     files = spark.read.parquet(folder)
-    assert token_files.document_starts(token_files.token_checksums(files)).count() == 0
+    assert token_files.document_starts(token_files.token_checksums(files), files).count() == 0
