@@ -215,9 +215,14 @@ def main_texts(sources: list[str], weights: np.ndarray, couplings: np.ndarray) -
 
 
 def train(pages: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Fits on at most ``SAMPLE_PAGES`` pages, chosen by a hash of their address and id."""
-    rows = (pages.where(F.col("html").isNotNull()).select("page_id", "url", "html")
-            .orderBy(F.xxhash64("url", "page_id")).limit(SAMPLE_PAGES).select("html").collect())
+    """Fits on at most ``SAMPLE_PAGES`` pages, chosen by a hash of their address and id.
+
+    The hashes are ranked alone, so that no other page's HTML leaves its task.
+    """
+    known = pages.where(F.col("html").isNotNull()).withColumn("_rank", F.xxhash64("url", "page_id"))
+    ranks = [row[0] for row in known.select("_rank").orderBy("_rank").limit(SAMPLE_PAGES).collect()]
+    rows = (known.where(F.col("_rank") <= ranks[-1]).select("_rank", "html").orderBy("_rank").limit(SAMPLE_PAGES)
+            .select("html").collect()) if ranks else []
     return fit([row.html for row in rows])
 
 
