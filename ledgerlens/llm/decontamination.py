@@ -7,6 +7,8 @@ tried.  Each gets a SimHash fingerprint.  Fingerprints are cut into blocks; the
 items' blocks are listed with every value that differs in up to two bits, so an
 equality join on blocks finds every pair of fingerprints within the radius.  The
 exact similarity, with each run of words weighted by how often it occurs, decides.
+
+Only texts that have such windows take part in a join; all others stay where they are.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import let, plain_words, read_table
+from ledgerlens.llm.common import let, plain_words, read_table, write_once
 
 SHINGLE = 5  # words
 MIN_SIMILARITY = 0.8
@@ -31,6 +33,8 @@ RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
 
 # Items' runs of words up to this number are sent to all executors, 16 bytes each.
 BROADCAST_RUNS = 2_000_000
+# So are the ids of documents that a join picks out, up to this number.
+BROADCAST_IDS = 2_000_000
 
 
 def shingles(words: Column) -> Column:
@@ -102,6 +106,20 @@ def window_starts(hits: Column, n_runs: Column, last: Column) -> Column:
     return F.filter(let(places, full_enough), between)
 
 
+def id_table(rows: DataFrame) -> DataFrame:
+    """The different ``doc_id`` of ``rows``, computed once; sent to all executors if they are few.
+
+    Then the texts that are joined with them need no shuffle.
+    """
+    ids = write_once(rows.select("doc_id").distinct(), "passage-ids")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def first_near_block(difference: Column) -> Column:
+    """The first block in which two fingerprints differ in ``BLOCK_ERRORS`` bits at most."""
+    return F.get(F.filter(blocks(difference), lambda b: F.bit_count(b["value"]) <= BLOCK_ERRORS), F.lit(0))["block"]
+
+
 def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold a passage like an item: ``doc_id``, ``item_id``,
     ``first_word`` (of the most similar window, from 0) and ``similarity``.
@@ -117,8 +135,7 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     if runs.count() <= BROADCAST_RUNS:
         runs = F.broadcast(runs)
 
-    words = plain_words(docs)
-    starts = (words.select("doc_id", (F.size("words") - SHINGLE).alias("last"),
+    starts = (plain_words(docs).select("doc_id", (F.size("words") - SHINGLE).alias("last"),
                            F.posexplode(shingles(F.col("words"))).alias("place", "run"))
               .join(runs, "run")
               .groupBy("doc_id", "n_words")
@@ -127,7 +144,8 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
               .select("doc_id", "n_words", F.explode(
                   window_starts(F.col("hits"), F.col("n_words") - (SHINGLE - 1), F.col("last"))).alias("start"))
               .groupBy("doc_id").agg(F.collect_list(F.struct("n_words", "start")).alias("starts")))
-    windows = (words.join(starts, "doc_id")
+    starts = write_once(starts, "passage-windows")
+    windows = (plain_words(docs.join(id_table(starts), "doc_id", "left_semi")).join(starts, "doc_id")
                .select("doc_id", "words", F.explode("starts").alias("window"))
                .select("doc_id", "window.*", shingles(F.slice("words", F.col("window.start") + 1,
                                                               F.col("window.n_words"))).alias("found"))
@@ -141,8 +159,8 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     return (windows.select("*", F.explode(blocks(F.col("found_print"))).alias("part"))
             .select("doc_id", "n_words", "start", "found", "found_print", "part.*")
             .join(listed, ["n_words", "block", "value"])
-            .where(F.bit_count(F.col("found_print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-            .dropDuplicates(["doc_id", "start", "item_id"])
+            .withColumn("difference", F.col("found_print").bitwiseXOR(F.col("item_print")))
+            .where((F.bit_count("difference") <= RADIUS) & (F.col("block") == first_near_block(F.col("difference"))))
             .withColumn("similarity", similarity(F.col("found"), F.col("runs")))
             .where(F.col("similarity") >= MIN_SIMILARITY)
             .groupBy("doc_id", "item_id")
@@ -157,5 +175,4 @@ def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a passage of an item."""
-    return docs.join(find_passages(docs, items).select("doc_id").distinct(),
-                     "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(id_table(find_passages(docs, items)), "doc_id", "left_anti").select(*docs.columns)

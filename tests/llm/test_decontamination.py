@@ -32,6 +32,14 @@ def test_finds_whole_and_changed_passages(spark, documents):
     assert d.find_passages(documents(rows), benchmark.limit(0)).count() == 0
 
 
+def test_texts_are_not_shuffled(spark, documents):
+    items = spark.createDataFrame([(0, " ".join(words(0, 30)))], "item_id bigint, text string")
+    docs = documents([(i, " ".join(words(i, 40))) for i in range(20)])
+    plan = d.drop_contaminated(docs, items)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert d.drop_contaminated(docs, items).count() == 19
+
+
 def best_of_all_windows(text, item):
     runs = lambda part: Counter(tuple(part[i:i + d.SHINGLE]) for i in range(len(part) - d.SHINGLE + 1))
     own, best = runs(item), 0
