@@ -5,7 +5,7 @@ always found.  Generators of high recall propose further spans, which may
 overlap: numbers with any grouping, and long tokens that hold digits.  Boosted
 trees judge these by their format and by the text before them.  They learn from
 spans that the fixed rules settle and from values that a text assigns to a
-secret's name, on a bounded sample, and each kind's threshold is calibrated on
+secret's name, in all texts, and each kind's threshold is calibrated on
 spans held out.  Where there is too little to learn from, only values with such a
 name or the format of an access key count.  The trees are then written as one SQL expression, so that
 every text is searched, judged and redacted in its own row.
@@ -42,8 +42,7 @@ SECRET_NAME = r"(?i)(?:key|token|secret|passw(?:or)?d|pwd|auth|credential)\w*\s*
 ACCESS_KEY = r"^AKIA[0-9A-Z]{16}$"  # a format that is always a secret
 NUMBER_NAME = r"(?i)(?:phone|tel|mobile|card|account|iban|ssn|passport)\w*\W{0,4}$"
 
-SAMPLE_SPANS = 20_000  # most spans that the trees learn from
-MIN_SAMPLE = 40  # fewer spans, or of one class only: no trees, the weak labels decide
+MIN_SPANS = 40  # fewer spans, or of one class only: no trees, the weak labels decide
 PRECISION = 0.95
 TREES, DEPTH = 8, 3
 
@@ -175,39 +174,48 @@ class Judge:
 
 
 def learn(spans: DataFrame) -> Judge:
-    """Fits the trees on four fifths of labelled spans, the thresholds on the rest.
+    """Fits the trees on four fifths of the spans of :func:`labelled_spans`, the thresholds on the rest.
 
     A threshold is the lowest score from which on ``PRECISION`` of the held-out
     spans of a kind are right; a kind that never gets there has none.
     """
     names = [f.name for f in spans.schema["traits"].dataType]
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(
-        spans.select("kind", "label", "held_out", "traits.*"))
+        spans.select("kind", "label", "held_out", "n", "traits.*"))
     learning = vectors.where("not held_out")
-    sizes = {row.label: row["count"] for row in learning.groupBy("label").count().collect()}
-    if len(sizes) < 2 or sum(sizes.values()) < MIN_SAMPLE:
+    sizes = dict(learning.groupBy("label").agg(F.sum("n")).collect())
+    if len(sizes) < 2 or sum(sizes.values()) < MIN_SPANS:
         return Judge()
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7).fit(learning)
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, weightCol="n").fit(learning)
     scored = model.transform(vectors.where("held_out")).select(
-        "kind", "label", vector_to_array("probability")[1].alias("score"))
-    ranked = scored.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+        "kind", "label", "n", vector_to_array("probability")[1].alias("score"))
+    ranked = scored.groupBy("kind", "score").agg(
+        F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
     above = Window.partitionBy("kind").orderBy(F.desc("score"))
     cuts = (ranked.withColumn("precision", F.sum("right").over(above) / F.sum("n").over(above))
             .where(F.col("precision") >= PRECISION).groupBy("kind").agg(F.min("score")))
     return Judge(model, names, dict(cuts.collect()))
 
 
-def train(docs: DataFrame) -> Judge:
-    """Learns from at most ``SAMPLE_SPANS`` proposed spans, chosen by a hash of their text."""
+def labelled_spans(docs: DataFrame) -> DataFrame:
+    """All proposed spans of all texts: ``n`` of each ``kind``, ``label`` and ``traits``.
+
+    Spans that look the same to the trees share a row, so the table grows much slower
+    than the texts.  ``held_out`` marks those of one text in five, by a hash of the text.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
-    sample = (docs.select(text.alias("text")).where(F.col("text").rlike("[0-9]"))
-              .withColumn("base", settled(F.col("text")))
-              .select(F.xxhash64("text").alias("key"), proposals(F.col("text"), F.col("base")).alias("spans"))
-              .select("key", F.posexplode("spans").alias("place", "span"))
-              .orderBy("key", "place").limit(SAMPLE_SPANS)
-              .select("span.*", (F.pmod("key", F.lit(5)) == 0).alias("held_out")))
+    return (docs.select(text.alias("text")).where(F.col("text").rlike("[0-9]"))
+            .withColumn("base", settled(F.col("text")))
+            .select((F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("held_out"),
+                    F.explode(proposals(F.col("text"), F.col("base"))).alias("span"))
+            .groupBy("span.kind", "span.label", "held_out", "span.traits")
+            .agg(F.count("*").cast("double").alias("n")))
+
+
+def train(docs: DataFrame) -> Judge:
+    """Learns from the proposed spans of all texts."""
     ensure_checkpoint_dir(docs.sparkSession)
-    return learn(sample.checkpoint())
+    return learn(labelled_spans(docs).checkpoint())
 
 
 def find(docs: DataFrame, judge: Judge) -> DataFrame:
