@@ -23,6 +23,8 @@ from ledgerlens.session import ensure_checkpoint_dir
 # wider than this, so its size is a small, fixed fraction of the group.
 APPROX_ACCURACY = 10000
 BAND_HALF_WIDTH = 4.0 / APPROX_ACCURACY
+# Bands of groups up to this number are sent to all executors, about 100 bytes each.
+BROADCAST_BANDS = 100_000
 
 
 def safe_corr(y: Column | str, x: Column | str) -> Column:
@@ -59,6 +61,15 @@ def _band_bounds(values: DataFrame, groups: list[str], value: str,
     })
 
 
+def _computed_once(bounds: DataFrame) -> DataFrame:
+    """The bands, sent to all executors if they are few.
+
+    Values then meet them where they are: dealt out by group, each group would be one task.
+    """
+    bounds = bounds.checkpoint()
+    return F.broadcast(bounds) if bounds.count() <= BROADCAST_BANDS else bounds
+
+
 def _band_quantiles(values: DataFrame, bounds: DataFrame, groups: list[str],
                     value: str) -> DataFrame:
     v = F.col(value)
@@ -105,14 +116,14 @@ def exact_quantiles(values: DataFrame, groups: Sequence[str], value: str,
         out = exact_quantiles(values.withColumn(key, F.lit(0)), [key], value, probs)
         return out.drop(key)
     vals = values.select(*groups, F.col(value).cast("double").alias(value))
+    ensure_checkpoint_dir(values.sparkSession)
     result = None
     for half_width in (BAND_HALF_WIDTH, 1.0):
-        bounds = _band_bounds(vals, groups, value, probs, half_width)
+        bounds = _computed_once(_band_bounds(vals, groups, value, probs, half_width))
         found = _band_quantiles(vals, bounds, groups, value)
         if half_width >= 1.0:
             result = found if result is None else result.unionByName(found)
             break
-        ensure_checkpoint_dir(values.sparkSession)
         found = found.checkpoint()
         missed = found.where(~F.col("_found")).select(*groups).distinct()
         if missed.limit(1).count() == 0:

@@ -147,7 +147,9 @@ def profile_table(df: DataFrame) -> DataFrame:
     fields = df.schema.fields
     names = F.array(*[F.lit(f.name) for f in fields])
     long = _long_values(df)
-    freq = (long.where(F.col("text").isNotNull()).groupBy("pos", "text", "value")
+    # Most values are their text; only the others need a place of their own in the key.
+    freq = (long.where(F.col("text").isNotNull())
+            .groupBy("pos", "text", F.nullif("value", "text").alias("value"))
             .agg(F.count(F.lit(1)).alias("cnt")).groupBy("pos", "text")
             .agg(F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("values")))
     top = freq.groupBy("pos").agg(

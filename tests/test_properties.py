@@ -106,3 +106,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = plan_text(jobs.monthly_flow_totals(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "booking_text" not in scan and "row_idx" not in scan
+
+
+def test_values_meet_quantile_bands_where_they_are(spark):
+    values = spark.range(1000).selectExpr("id % 2 AS g", "CAST(id AS double) AS v")
+    bands = stats._computed_once(stats._band_bounds(values, ["g"], "v", (0.5,), stats.BAND_HALF_WIDTH))
+    plan = values.join(bands, "g")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
