@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from ledgerlens.llm import personal_data
 
 
 def prose(seed, n):
@@ -42,3 +45,12 @@ def test_each_stage_takes_effect(spark, documents, scratch):
     redacted = spark.read.parquet(f"{scratch}/{list(kept).index('personal data')}")
     texts = {r.doc_id: r.text for r in redacted.select("doc_id", "text").collect()}
     assert texts == clean | {104: f"{prose(903, 70)} [EMAIL]"}
+
+
+def test_redaction_learns_from_all_texts(spark, documents, monkeypatch):
+    # The numbers are made up for this test.
+    rows = [(i, f"text {i}: " + "5550109999, " * 300) for i in range(80)]
+    learned = []
+    monkeypatch.setattr(personal_data, "learn", lambda spans: learned.append(spans) or personal_data.Judge())
+    corpus_pipeline.personal_data_redaction(spark, documents(rows), "")
+    assert learned[0].agg(F.sum("n")).first()[0] == 24_000
