@@ -5,8 +5,8 @@ always found.  Generators of high recall propose further spans, which may
 overlap: numbers with any grouping, and long tokens that hold digits.  Boosted
 trees judge these by their format and by the text before them.  They learn from
 spans that the fixed rules settle and from values that a text assigns to a
-secret's name, in all texts, and each kind's threshold is calibrated on
-spans held out.  Where there is too little to learn from, only values with such a
+secret's name, in all texts.  Each kind's threshold is calibrated on all spans too:
+each half of the texts is scored by trees that have only seen the other.  Where there is too little to learn from, only values with such a
 name or the format of an access key count.  The trees are then written as one SQL expression, so that
 every text is searched, judged and redacted in its own row.
 """
@@ -174,22 +174,29 @@ class Judge:
 
 
 def learn(spans: DataFrame) -> Judge:
-    """Fits the trees on four fifths of the spans of :func:`labelled_spans`, the thresholds on the rest.
+    """Fits the trees and the thresholds on all spans of :func:`labelled_spans`.
 
-    A threshold is the lowest score from which on ``PRECISION`` of the held-out
+    For the thresholds, trees fitted on one half of the texts score the other, and the
+    other way round.  A threshold is the lowest score from which on ``PRECISION`` of the
     spans of a kind are right; a kind that never gets there has none.
     """
     names = [f.name for f in spans.schema["traits"].dataType]
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(
-        spans.select("kind", "label", "held_out", "n", "traits.*"))
-    learning = vectors.where("not held_out")
-    sizes = dict(learning.groupBy("label").agg(F.sum("n")).collect())
-    if len(sizes) < 2 or sum(sizes.values()) < MIN_SPANS:
+        spans.select("kind", "label", "half", "n", "traits.*"))
+    sizes = vectors.groupBy("half", "label").agg(F.sum("n").alias("n")).collect()
+    if len({r.label for r in sizes}) < 2 or sum(r.n for r in sizes) < MIN_SPANS:
         return Judge()
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, weightCol="n").fit(learning)
-    scored = model.transform(vectors.where("held_out")).select(
-        "kind", "label", "n", vector_to_array("probability")[1].alias("score"))
-    ranked = scored.groupBy("kind", "score").agg(
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, weightCol="n")
+    model = trees.fit(vectors)
+
+    def scored(half: int) -> DataFrame:
+        # Texts of one class only teach nothing about the others.
+        apart = len({r.label for r in sizes if r.half != half}) == 2
+        judge = trees.fit(vectors.where(F.col("half") != half)) if apart else model
+        return judge.transform(vectors.where(F.col("half") == half)).select(
+            "kind", "label", "n", vector_to_array("probability")[1].alias("score"))
+
+    ranked = scored(0).union(scored(1)).groupBy("kind", "score").agg(
         F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
     above = Window.partitionBy("kind").orderBy(F.desc("score"))
     cuts = (ranked.withColumn("precision", F.sum("right").over(above) / F.sum("n").over(above))
@@ -201,14 +208,14 @@ def labelled_spans(docs: DataFrame) -> DataFrame:
     """All proposed spans of all texts: ``n`` of each ``kind``, ``label`` and ``traits``.
 
     Spans that look the same to the trees share a row, so the table grows much slower
-    than the texts.  ``held_out`` marks those of one text in five, by a hash of the text.
+    than the texts.  ``half`` is 0 or 1, by a hash of the text.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     return (docs.select(text.alias("text")).where(F.col("text").rlike("[0-9]"))
             .withColumn("base", settled(F.col("text")))
-            .select((F.pmod(F.xxhash64("text"), F.lit(5)) == 0).alias("held_out"),
+            .select(F.pmod(F.xxhash64("text"), F.lit(2)).alias("half"),
                     F.explode(proposals(F.col("text"), F.col("base"))).alias("span"))
-            .groupBy("span.kind", "span.label", "held_out", "span.traits")
+            .groupBy("span.kind", "span.label", "half", "span.traits")
             .agg(F.count("*").cast("double").alias("n")))
 
 
