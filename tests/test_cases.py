@@ -7,6 +7,7 @@ import math
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import evaluation as ev
 from ledgerlens.operators import features, flows, history, series
@@ -70,6 +71,15 @@ def test_activity_features_and_flows(spark):
         assert totals[user]["in_flow_sum"] == i and totals[user]["out_flow_sum"] == o
 
 
+def test_tasks_get_no_more_months_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(features, "ROWS_PER_TASK", 20)
+    months = [dt.date(2000 + i // 12, i % 12 + 1, 1) for i in range(200)]
+    tx = tx_frame(spark, [(user, "CARD", 1, 5, month) for user in range(10) for month in months])
+    found = features.monthly_activity_features(tx, VOCAB).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in found) == 2000
+    assert max(r["count"] for r in found) <= 60
+
+
 def test_shares_sum_to_one_with_full_vocabulary(spark):
     rows = [(1, "DEP", 1, 10), (1, "CARD", 2, 30), (1, "FEE", 3, 60), (2, "CARD", 1, 5)]
     row = {r["user_id"]: r for r in features.activity_features(tx_frame(spark, rows),
