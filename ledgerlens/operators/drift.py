@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import run_folder
+
 SAME = 1e-9  # relative distance up to which values count as equal
 EDGE_SHIFT = 1e-6  # puts range ends beside values, so that equal ones stay together
 
@@ -35,8 +37,12 @@ def feature_drift(baseline: DataFrame, batch: DataFrame, values: dict[str, Colum
     spark = baseline.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     both = named_values(baseline, values, "baseline").union(named_values(batch, values, "batch"))
-    counted = both.groupBy("feature", "value").agg(
-        F.count_if(F.col("side") == "baseline").alias("baseline"), F.count_if(F.col("side") == "batch").alias("batch"))
+    # Written once: range ends, steps and means all start from these counts.
+    folder = run_folder(spark, "value-counts")
+    both.groupBy("feature", "value").agg(
+        F.count_if(F.col("side") == "baseline").alias("baseline"), F.count_if(F.col("side") == "batch").alias("batch")
+    ).write.parquet(folder)
+    counted = spark.read.parquet(folder)
     ends = counted.groupBy("feature").agg(F.percentile_approx(
         "value", [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges).alias("_ends"))
     # One row for each feature, a few hundred at most.
