@@ -185,7 +185,10 @@ def count_by_bin(rows: DataFrame, width: int, targets: list[str], fits: list[Fit
         counts = np.zeros(starts[-1], np.int64)
         for k, bins, node, residual in residuals(batches, width, targets, fits):
             side = (residual <= RESIDUAL_STEP).astype(np.int64) + (residual < -RESIDUAL_STEP)
-            cells = ((node[:, None] * width + np.arange(width)) * BINS + bins) * 3 + side[:, None]
+            # Added up in place: a row has hundreds of cells in every pass.
+            cells = np.multiply(bins, 3, dtype=np.int64)
+            cells += np.arange(width) * (BINS * 3)
+            cells += (node * (width * BINS * 3) + side)[:, None]
             counts[starts[k]:starts[k + 1]] += np.bincount(cells.ravel(), minlength=starts[k + 1] - starts[k])
         held = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], ["cell", "n"])
