@@ -17,24 +17,18 @@ so a stopped query resumes without losing or double-counting rows.
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
-from ledgerlens.functions.flows import (
-    cents_to_double, direction_expr, in_cents_expr, month_start, out_cents_expr,
-)
+from ledgerlens.functions.flows import cents_to_double, month_start
 from ledgerlens.operators.features import (
     activity_agg_exprs, activity_output_exprs, with_category_positions,
 )
 from ledgerlens.operators.flows import flow_sum_exprs
-from ledgerlens.operators.history import TRAILING_MONTHS
+from ledgerlens.operators.history import TRAILING_MONTHS, with_trailing_history
 from ledgerlens.sources.storage import write_table
 from ledgerlens.sources.vocab import Vocabulary
 
@@ -48,9 +42,14 @@ def _keyed(feed: DataFrame) -> DataFrame:
             .withColumn("month_year", month_start()))
 
 
+def monthly_flow_cents_stream(feed: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Streaming exact monthly sums (``in_cents``/``out_cents``) in update mode."""
+    return _keyed(feed).groupBy(*KEYS).agg(*flow_sum_exprs(vocab))
+
+
 def monthly_flow_totals_stream(feed: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Streaming (user_id, month_year, in_flow_sum, out_flow_sum) in update mode."""
-    agg = _keyed(feed).groupBy(*KEYS).agg(*flow_sum_exprs(vocab))
+    agg = monthly_flow_cents_stream(feed, vocab)
     return agg.select(*KEYS,
                       F.coalesce(cents_to_double("in_cents"), F.lit(0.0)).alias("in_flow_sum"),
                       F.coalesce(cents_to_double("out_cents"), F.lit(0.0)).alias("out_flow_sum"))
@@ -63,49 +62,6 @@ def monthly_activity_stream(feed: DataFrame, vocab: Vocabulary) -> DataFrame:
     return agg.select(*KEYS, *activity_output_exprs(vocab))
 
 
-def trailing_average_stream(feed: DataFrame, vocab: Vocabulary, months: int = TRAILING_MONTHS) -> DataFrame:
-    """Streaming trailing averages of each customer's monthly flows, in update mode.
-
-    A row can come in months late and then changes the averages of the months after
-    its own, so all months of a customer form one state.  A batch gives new values
-    for every month that it may have changed.  Rows are added up by customer and
-    month before they are dealt out, so a busy customer adds few rows to a batch.
-    """
-    direction = direction_expr(vocab)
-    zero = F.lit(0).cast("bigint")
-    rows = _keyed(feed).select("user_id", "month_year", F.coalesce(in_cents_expr(direction), zero).alias("in_cents"),
-                               F.coalesce(out_cents_expr(direction), zero).alias("out_cents"))
-
-    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield frame.groupby(["user_id", "month_year"], as_index=False).sum()
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        totals = json.loads(state.get[0]) if state.exists else {}
-        changed = set()
-        for frame in frames:
-            for month, inflow, outflow in zip(frame.month_year, frame.in_cents, frame.out_cents):
-                own = totals.setdefault(month.isoformat(), [0, 0])
-                own[0] += int(inflow)
-                own[1] += int(outflow)
-                changed.add(month.isoformat())
-        state.update((json.dumps(totals),))
-        active = sorted(totals)
-        first, last = active.index(min(changed)), active.index(max(changed)) + months
-        found = []
-        for place in range(first, min(last + 1, len(active))):
-            before = [totals[m] for m in active[max(0, place - months):place]]
-            means = [sum(x) / 100.0 / len(before) for x in zip(*before)] or [None, None]
-            found.append((key[0], dt.date.fromisoformat(active[place]), *means))
-        yield pd.DataFrame(found, columns=["user_id", "month_year", "prev_monthly_in_flow_avg",
-                                           "prev_monthly_out_flow_avg"]).astype(
-            {"prev_monthly_in_flow_avg": "float64", "prev_monthly_out_flow_avg": "float64"})
-
-    return (rows.mapInPandas(add_up, rows.schema).groupBy("user_id").applyInPandasWithState(
-        update, "user_id bigint, month_year date, prev_monthly_in_flow_avg double, prev_monthly_out_flow_avg double",
-        "totals string", "update", "NoTimeout"))
-
-
 def upsert_writer(table: str):
     """A ``foreachBatch`` function writing each batch into its own partition."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -115,17 +71,41 @@ def upsert_writer(table: str):
     return write
 
 
+def trailing_average_writer(table: str, totals: str, months: int = TRAILING_MONTHS):
+    """A ``foreachBatch`` function that keeps each customer's trailing averages current in ``table``.
+
+    It takes the updates of :func:`monthly_flow_cents_stream` and upserts them into
+    ``totals``.  A row can come in months late and then changes the averages of the
+    months after its own, so the averages of the batch's customers are taken from all
+    their months, and those that the batch may have changed are upserted.  Every batch
+    reads ``totals``, which holds one row for each month that a batch changed.
+    """
+    store, publish = upsert_writer(totals), upsert_writer(table)
+    reach = Window.partitionBy("user_id").orderBy("month_year").rowsBetween(-months, 0)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        log = (batch.sparkSession.read.schema(batch.withColumn(BATCH_COLUMN, F.lit(0).cast("bigint")).schema)
+               .parquet(totals))
+        customers = log.where(F.col(BATCH_COLUMN) == batch_id).select("user_id").distinct()
+        current = _latest(log.join(customers, "user_id", "left_semi"), KEYS)
+        averages = with_trailing_history(current, months).withColumn("_last", F.max(BATCH_COLUMN).over(reach))
+        publish(averages.where(F.col("_last") == batch_id)
+                .select(*KEYS, "prev_monthly_in_flow_avg", "prev_monthly_out_flow_avg"), batch_id)
+    return write
+
+
 def start_upsert(updates: DataFrame, table: str, checkpoint: str,
                  available_now: bool = True, processing_time: str | None = None,
-                 query_name: str | None = None) -> StreamingQuery:
-    """Starts the update-mode query that upserts into ``table``.
+                 query_name: str | None = None, write: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Starts the update-mode query that upserts into ``table``, or that hands each batch to ``write``.
 
     With ``available_now`` the query processes what has arrived, in as many
     micro-batches as the source allows, and stops.
     """
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_writer(table)))
+              .foreachBatch(write or upsert_writer(table)))
     if query_name:
         writer = writer.queryName(query_name)
     if processing_time:

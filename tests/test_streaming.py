@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import features, flows
+from ledgerlens.operators import features, flows, history
 from ledgerlens.sources.tables import TRANSACTION_COLUMNS
 from ledgerlens.sources.vocab import Vocabulary
 from ledgerlens.streaming import monthly
@@ -36,7 +36,7 @@ ARRIVALS = [
 ]
 
 
-def run_stream(spark, scratch, build):
+def run_stream(spark, scratch, build, writer=monthly.upsert_writer):
     feed_dir, table, ckpt = f"{scratch}/feed", f"{scratch}/table", f"{scratch}/ckpt"
     schema = spark.createDataFrame([], SCHEMA).schema
     for part, chunk in ((0, ARRIVALS[:2]), (1, ARRIVALS[2:])):
@@ -45,7 +45,7 @@ def run_stream(spark, scratch, build):
                 f"{feed_dir}/p{part}{j}")
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
             f"{feed_dir}/*")
-        monthly.start_upsert(build(stream, VOCAB), table, ckpt).awaitTermination()
+        monthly.start_upsert(build(stream, VOCAB), table, ckpt, write=writer(table)).awaitTermination()
     return table
 
 
@@ -71,6 +71,36 @@ def test_streaming_features_equal_batch(spark, scratch):
     assert got == want
 
 
+def test_streaming_averages_equal_batch_without_a_call_for_each_customer(spark, scratch):
+    plans = []
+
+    def writer(table):
+        write = monthly.trailing_average_writer(table, f"{scratch}/totals")
+
+        def noted(batch, batch_id):
+            plans.append(batch._jdf.queryExecution().toString())
+            write(batch, batch_id)
+        return noted
+
+    table = run_stream(spark, scratch, monthly.monthly_flow_cents_stream, writer)
+    got = sorted(map(tuple, monthly.read_upserted(spark, table).collect()))
+    want = sorted(map(tuple, history.trailing_flow_average(everything(spark), VOCAB).collect()))
+    assert got == want
+    assert len(plans) == 3 and not any("Pandas" in plan for plan in plans)
+
+
+def test_late_month_corrects_the_averages_after_it(spark, scratch):
+    write = monthly.trailing_average_writer(f"{scratch}/table", f"{scratch}/totals", months=2)
+    schema = "user_id bigint, month_year date, in_cents bigint, out_cents bigint"
+    months = [dt.date(2016, m, 1) for m in range(1, 8)]
+    write(spark.createDataFrame([(u, m, 100 * m.month, 0) for u in (1, 2) for m in months if m.month != 3], schema), 0)
+    for _ in range(2):  # the second time as after a failure
+        write(spark.createDataFrame([(1, months[2], 900, 0)], schema), 1)
+    changed = spark.read.parquet(f"{scratch}/table").where("_batch_id = 1")
+    assert sorted((r.user_id, r.month_year.month, r.prev_monthly_in_flow_avg) for r in changed.collect()) == [
+        (1, 3, 1.5), (1, 4, 5.5), (1, 5, 6.5)]
+
+
 def test_snapshot_reads_equal_full_log(spark, scratch):
     table = f"{scratch}/table"
     first = spark.createDataFrame([(u, dt.date(2016, m, 1), 1.0) for u in range(20)
